@@ -133,3 +133,9 @@ def ratio_half_up(num: Column, den: Column, scale: int = 100) -> Column:
     den = den.cast("long")
     units = idiv(num * F.lit(2 * scale) + den, den * F.lit(2))
     return F.when(den == 0, F.lit(0.0)).otherwise(units / F.lit(float(scale)))
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal read as UTC (``'2026-01-01'`` or ``'2026-01-01 12:00:00'``)."""
+    stamp = text if " " in text or "T" in text else text + " 00:00:00"
+    return F.lit(stamp.replace(" ", "T") + "Z").cast("timestamp")
