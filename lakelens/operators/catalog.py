@@ -21,7 +21,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ORDER = [F.col("added_at").desc_nulls_last(), F.col("id").asc()]
+
+
+def listing_order() -> list[Column]:
+    """Newest first (nulls last), then id ascending: a total order, so pages are stable."""
+    return [F.col("added_at").desc_nulls_last(), F.col("id").asc()]
 
 ENTRY_COLUMNS = [
     "id", "name", "description", "agent_card_url", "tags", "provider_organization", "added_at", "is_public",
@@ -97,8 +101,9 @@ def visible_entries(agents: DataFrame, grants: DataFrame, client_id: str) -> Dat
     ).drop("_granted_id")
 
 
-def page(df: DataFrame, offset: int = 0, limit: int = 100, order: list[Column] = ORDER) -> DataFrame:
+def page(df: DataFrame, offset: int = 0, limit: int = 100, order: list[Column] | None = None) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of the order, with their 1-based ``position``."""
+    order = order or listing_order()
     top = df.orderBy(*order).offset(offset).limit(limit) if offset else df.orderBy(*order).limit(limit)
     return top.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("int"))
 
