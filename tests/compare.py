@@ -18,12 +18,13 @@ def normalise(v):
         if math.isnan(v):
             return "NaN"
         return v
+    if hasattr(v, "asDict"):
+        # structs compare as field-name/value pairs, as maps do
+        return normalise(v.asDict())
     if isinstance(v, dict):
         return tuple(sorted((k, normalise(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(normalise(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(normalise(x) for x in v)
     return v
 
 
