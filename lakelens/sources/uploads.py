@@ -123,9 +123,12 @@ def header_table_name(header: list[str]) -> str:
     return f"{header[0] or 'upload'}_{digest}"
 
 
-def _infer(wide: DataFrame, columns: list[str]) -> DataFrame:
-    """Cast each text column to bigint, double or boolean when every non-null value fits."""
-    checks = []
+def _infer(wide: DataFrame, columns: list[str]) -> DataFrame | None:
+    """Cast each text column to bigint, double or boolean when every non-null value fits.
+
+    None when there is no row to load.
+    """
+    checks = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         v = F.col(c)
         checks += [
@@ -135,6 +138,8 @@ def _infer(wide: DataFrame, columns: list[str]) -> DataFrame:
             F.count(F.when(F.lower(v).isin("true", "false"), v)).alias(f"b{i}"),
         ]
     stats = wide.agg(*checks).first()
+    if not stats["_rows"]:
+        return None
     out = []
     for i, c in enumerate(columns):
         n = stats[f"n{i}"]
@@ -178,6 +183,8 @@ def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
                 *[F.try_element_at("fields", F.lit(i + 1)).alias(c) for i, c in enumerate(cols)],
             )
             typed = _infer(wide, cols)
+            if typed is None:
+                continue
             typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
                 f"{out_dir}/{header_table_name(header)}"
             )

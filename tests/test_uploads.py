@@ -88,6 +88,7 @@ ODD_ROWS = [
     ("b.csv", 1, "ID,VALUE"),
     ("b.csv", 2, "1,é,"),
     ("b.csv", 3, "1,é,"),
+    ("b.csv", 4, "2,ok"),
 ]
 
 
