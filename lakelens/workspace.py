@@ -88,3 +88,12 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
         .parquet(root)
     )
     return version
+
+
+def table_files(folder: str, name: str) -> str:
+    """A path pattern matching the file (or folder) of table ``name``, for file stream sources.
+
+    Stream sources need a folder or a pattern; the pattern lets a stream read
+    one table's files from a folder that holds several tables.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
