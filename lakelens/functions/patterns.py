@@ -6,6 +6,8 @@ kept here as plain text, in their natural order.
 
 from __future__ import annotations
 
+import re
+
 # Column-name fragments that suggest personal or health data.
 SENSITIVE_NAME_FRAGMENTS = [
     "patient_name", "first_name", "last_name", "full_name", "ssn", "social_security",
@@ -52,16 +54,43 @@ CAPTURE_SECTIONS = [
 
 _ASCII_WORD = "[A-Za-z0-9_]"
 _ASCII_BOUNDARY = f"(?:(?<={_ASCII_WORD})(?!{_ASCII_WORD})|(?<!{_ASCII_WORD})(?={_ASCII_WORD}))"
+# tokens that always match word characters only, just before or just after a \b
+_WORD_BEFORE = re.compile(r"(\\d|\[A-Z0-9\]|\[0-9\])(\{\d+(,\d*)?\}|\+)?$")
+_WORD_AFTER = re.compile(r"^(\\d|\[A-Z0-9\]|\[0-9\]|\((?:[A-Za-z0-9_]+\|)*[A-Za-z0-9_]+\))")
 
 
 def java_ascii(pattern: str) -> str:
     """The pattern for Spark's (Java's) regex engine with ASCII word boundaries.
 
     Java 17 treats letters such as 'é' as word characters for ``\\b``; the
-    detection rules want the ASCII definition, so ``\\b`` is spelled out.
-    ``\\d`` is already ASCII in Java.
+    detection rules want the ASCII definition, so ``\\b`` is spelled out:
+    as a one-sided look-around when the neighbouring token can only match
+    word characters (much cheaper), in full otherwise. ``\\d`` is already
+    ASCII in Java.
     """
-    return pattern.replace(r"\b", _ASCII_BOUNDARY)
+    out, i = [], 0
+    while i < len(pattern):
+        if pattern.startswith(r"\b", i):
+            before, after = "".join(out), pattern[i + 2:]
+            if _WORD_AFTER.match(after):
+                out.append(f"(?<!{_ASCII_WORD})")
+            elif _WORD_BEFORE.search(before) and (not after or after.startswith("|")):
+                out.append(f"(?!{_ASCII_WORD})")
+            else:
+                out.append(_ASCII_BOUNDARY)
+            i += 2
+        else:
+            out.append(pattern[i])
+            i += 1
+    return "".join(out)
+
+
+# Literal texts a value must contain for a pattern to match at all (cheap pre-filter).
+PATTERN_REQUIRES = {
+    "email": ["@"],
+    "mrn": ["MRN", "mrn"],
+    "member_id": ["MEMBER", "MBR", "ID"],
+}
 
 
 # A character that is not a letter, digit, underscore or white space (Unicode classes).

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakelens.functions.detect import any_pattern, name_fragments, value_tested
 from lakelens.functions.patterns import DATE_FORMATS, SPECIAL_CHAR_CLASS
 from lakelens.functions.text import (
     comparable,
@@ -487,26 +488,20 @@ def quality_score(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Whole profiles
 
-PROFILE_SCHEMA = (
-    "column_name string, data_type string, nullable boolean, null_count bigint, null_percentage double, "
-    "unique_count bigint, unique_percentage double, min_value double, max_value double, mean_value double, "
-    "std_dev double, top_values array<struct<value:string,count:bigint>>, bounded_values array<string>, "
-    "has_special_chars boolean, is_potential_phi boolean, date_format string"
-)
-
-
-def column_statistics(df: DataFrame, sensitive: DataFrame | None = None) -> DataFrame:
+def column_statistics(df: DataFrame) -> DataFrame:
     """One aggregate pass: every per-column statistic except frequent values.
 
     Returns one row per column with data_type, null, distinct, numeric,
-    special-character and date-format fields, checkpointed so later passes
-    read the small result instead of the table.
+    special-character, date-format, personal-data-value and byte-size
+    fields (plus the table's row count), checkpointed so later passes read
+    this small result instead of the table.
     """
     fields = _fields(df)
     aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
     for i, (n, t) in enumerate(fields):
         aggs.append(F.count_if(is_missing(col(n), t)).alias(f"n{i}"))
         aggs.append(F.count_distinct(comparable(col(n), t)).alias(f"d{i}"))
+        aggs.append(F.coalesce(F.sum(_value_bytes(col(n), t)), F.lit(0)).cast("long").alias(f"by{i}"))
         if is_numeric(t):
             v = _numeric_value(n, t)
             aggs += [F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}"), F.avg(v).alias(f"av{i}"),
@@ -515,6 +510,8 @@ def column_statistics(df: DataFrame, sensitive: DataFrame | None = None) -> Data
             aggs.append(F.count_if(_special(n)).alias(f"s{i}"))
         if is_date_like(n, t):
             aggs += _date_aggs(i, n, t)
+        if value_tested(t):
+            aggs.append(F.bool_or(F.coalesce(any_pattern(value_text(col(n), t)), F.lit(False))).alias(f"pv{i}"))
     wide = df.agg(*aggs)
     rows = []
     null_d = F.lit(None).cast("double")
@@ -537,20 +534,30 @@ def column_statistics(df: DataFrame, sensitive: DataFrame | None = None) -> Data
                     "has_special_chars"
                 ),
                 (_date_result(i, t) if is_date_like(n, t) else F.lit(None).cast("string")).alias("date_format"),
+                F.lit(bool(name_fragments(n))).alias("by_name"),
+                (F.coalesce(F.col(f"pv{i}"), F.lit(False)) if value_tested(t) else F.lit(False)).alias("by_value"),
+                F.col(f"by{i}").alias("bytes"),
+                F.col("rows").alias("rows"),
                 F.lit(i).alias("ordinal"),
             )
         )
     return checkpointed(wide.select(F.inline(F.array(*rows))))
 
 
-def profile_columns(df: DataFrame, sensitive: DataFrame | None = None, max_distinct: int = MAX_DISTINCT) -> DataFrame:
-    """One profile row per column (see PROFILE_SCHEMA).
+COLUMN_FIELDS = [
+    "column_name", "data_type", "nullable", "null_count", "null_percentage", "unique_count",
+    "unique_percentage", "min_value", "max_value", "mean_value", "std_dev", "top_values", "bounded_values",
+    "has_special_chars", "is_potential_phi", "date_format",
+]
 
-    ``sensitive`` is an optional ``(column_name, is_potential_phi)`` frame;
-    without it the flag is computed with :func:`lakelens.operators.sensitive.sensitive_columns`.
-    """
-    from lakelens.operators.sensitive import sensitive_columns
 
+def profile(df: DataFrame, table_name: str, max_distinct: int = MAX_DISTINCT) -> tuple[DataFrame, DataFrame]:
+    """Column profiles and the table profile of ``df``, from two passes over the table.
+
+    Returns ``(columns, table)``: one row per column (``COLUMN_FIELDS``), and
+    one row with table_name, row_count, column_count, data_quality_score,
+    estimated_size_mb, total_bytes and the nested column profiles.
+    """
     stats = column_statistics(df)
     gated = [r["column_name"] for r in stats.where(F.col("unique_count") <= max_distinct).select("column_name").collect()]
     counts = value_counts(df, gated)
@@ -558,43 +565,58 @@ def profile_columns(df: DataFrame, sensitive: DataFrame | None = None, max_disti
         top_values(df, columns=gated, counts=counts)
         .groupBy("column_name")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "value", "count"))).alias("t"))
-        .select("column_name", F.transform("t", lambda x: F.struct(x["value"].alias("value"), x["count"].alias("count"))).alias("top_values"))
+        .select(
+            "column_name",
+            F.transform("t", lambda x: F.struct(x["value"].alias("value"), x["count"].alias("count"))).alias(
+                "top_values"
+            ),
+        )
     )
     bounded = bounded_values(df, columns=gated, counts=counts)
-    if sensitive is None:
-        sensitive = sensitive_columns(df, table_name="t").select("column_name", "is_potential_phi")
-    out = (
+    gated_flag = F.col("unique_count") <= max_distinct
+    columns = (
         stats.join(top, "column_name", "left")
         .join(bounded, "column_name", "left")
-        .join(sensitive.select("column_name", "is_potential_phi"), "column_name", "left")
+        .select(
+            *COLUMN_FIELDS[:11],
+            F.when(gated_flag, F.coalesce("top_values", F.array().cast("array<struct<value:string,count:bigint>>"))).alias(
+                "top_values"
+            ),
+            F.when(gated_flag, F.col("bounded_values")).alias("bounded_values"),
+            "has_special_chars",
+            (F.col("by_name") | F.col("by_value")).alias("is_potential_phi"),
+            "date_format",
+            "ordinal",
+        )
     )
-    gated_flag = F.col("unique_count") <= max_distinct
-    return out.orderBy("ordinal").select(
-        "column_name", "data_type", "nullable", "null_count", "null_percentage", "unique_count",
-        "unique_percentage", "min_value", "max_value", "mean_value", "std_dev",
-        F.when(gated_flag, F.coalesce("top_values", F.array().cast("array<struct<value:string,count:bigint>>"))).alias("top_values"),
-        F.when(gated_flag, F.col("bounded_values")).alias("bounded_values"),
-        "has_special_chars",
-        F.coalesce("is_potential_phi", F.lit(False)).alias("is_potential_phi"),
-        "date_format",
+    empty = df.sparkSession.range(1).select(
+        F.lit(0).cast("long").alias("row_count"), F.lit(0).cast("long").alias("total_bytes")
     )
-
-
-def profile_table(df: DataFrame, name: str, columns: DataFrame | None = None) -> DataFrame:
-    """One row: name, row_count, column_count, quality score, size estimate and nested column profiles."""
-    columns = profile_columns(df) if columns is None else columns
-    size = size_estimate(df)
-    rows = df.agg(F.count(F.lit(1)).alias("row_count"))
+    sizes = stats.agg(F.max("rows").alias("row_count"), F.sum("bytes").cast("long").alias("total_bytes"))
+    sizes = sizes if df.columns else empty
     nested = columns.agg(
         quality_score_from(columns).alias("data_quality_score"),
-        F.collect_list(F.struct(*columns.columns)).alias("columns"),
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("ordinal", F.struct(*COLUMN_FIELDS).alias("c")))), lambda x: x["c"]
+        ).alias("columns"),
     )
-    return rows.crossJoin(size).crossJoin(nested).select(
-        F.lit(name).alias("table_name"),
-        "row_count",
+    table = sizes.crossJoin(nested).select(
+        F.lit(table_name).alias("table_name"),
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.lit(len(df.columns)).alias("column_count"),
         "data_quality_score",
-        "estimated_size_mb",
-        "total_bytes",
+        ratio_half_up(F.coalesce("total_bytes", F.lit(0)), F.lit(1048576)).alias("estimated_size_mb"),
+        F.coalesce("total_bytes", F.lit(0)).cast("long").alias("total_bytes"),
         "columns",
     )
+    return columns.orderBy("ordinal").select(*COLUMN_FIELDS), table
+
+
+def profile_columns(df: DataFrame, table_name: str = "", max_distinct: int = MAX_DISTINCT) -> DataFrame:
+    """One profile row per column (``COLUMN_FIELDS``)."""
+    return profile(df, table_name, max_distinct)[0]
+
+
+def profile_table(df: DataFrame, table_name: str, max_distinct: int = MAX_DISTINCT) -> DataFrame:
+    """One row per table: counts, quality score, size and nested column profiles."""
+    return profile(df, table_name, max_distinct)[1]

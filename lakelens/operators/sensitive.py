@@ -15,23 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelens.functions.patterns import SENSITIVE_NAME_FRAGMENTS, SENSITIVE_VALUE_PATTERNS, java_ascii
+from lakelens.functions.detect import JAVA_PATTERNS, name_fragments, pattern_hits, value_tested
 from lakelens.functions.rows import distinct_rows
-from lakelens.functions.text import INTEGRAL_TYPES, FLOATING_TYPES, pct_half_up, value_text
+from lakelens.functions.text import pct_half_up, value_text
 from lakelens.operators.profile import col
 
-JAVA_PATTERNS = {name: java_ascii(p) for name, p in SENSITIVE_VALUE_PATTERNS.items()}
-
-
-def _normalise(name: str) -> str:
-    return name.lower().replace("_", "").replace("-", "")
-
-
-def name_fragments(column_name: str) -> list[str]:
-    """Fragments of the fixed list found in the normalised column name, sorted."""
-    norm = _normalise(column_name)
-    return sorted(f for f in SENSITIVE_NAME_FRAGMENTS if f.replace("_", "") in norm)
-
 
 def sensitive_by_name(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: the name fragments it matches and whether it matches any."""
@@ -41,16 +29,6 @@ def sensitive_by_name(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def value_tested(dtype: T.DataType) -> bool:
-    """Columns whose values are scanned: strings, integers, floating numbers, timestamps."""
-    return isinstance(dtype, (T.StringType, T.TimestampType) + INTEGRAL_TYPES + FLOATING_TYPES)
-
-
-def pattern_hits(text: Column) -> dict[str, Column]:
-    """For each pattern name, a boolean column: the text holds a match."""
-    return {name: text.rlike(p) for name, p in JAVA_PATTERNS.items()}
-
-
 def sensitive_matches(df: DataFrame, table_name: str) -> DataFrame:
     """One row per scanned column and pattern: rows matching and their percentage."""
     fields = [(f.name, f.dataType) for f in df.schema.fields if value_tested(f.dataType)]

@@ -20,9 +20,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def profile_columns(spark: SparkSession, folder: str, table: str = "candidates") -> DataFrame:
     """One profile row per column of a table."""
-    df = read_table(spark, folder, table)
-    sensitive = S.sensitive_columns(df, table)
-    return P.profile_columns(df, sensitive=sensitive)
+    return P.profile_columns(read_table(spark, folder, table), table)
 
 
 def column_logical_types(spark: SparkSession, folder: str, table: str = "messages") -> DataFrame:
@@ -104,9 +102,7 @@ def profile_tables(spark: SparkSession, folder: str, tables: list[str], out_dir:
     """Profile each table, write table profiles with nested column profiles, return them."""
     profiles = []
     for name in tables:
-        df = read_table(spark, folder, name)
-        columns = P.profile_columns(df, sensitive=S.sensitive_columns(df, name))
-        profiles.append(P.profile_table(df, name, columns))
+        profiles.append(P.profile_table(read_table(spark, folder, name), name))
     _union(profiles).write.mode("overwrite").parquet(f"{out_dir}/table_profiles")
     return spark.read.parquet(f"{out_dir}/table_profiles")
 
