@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import types as T
 
 from lakelens.functions.patterns import (
+    PATTERN_PREFILTER,
     PATTERN_REQUIRES,
     SENSITIVE_NAME_FRAGMENTS,
     SENSITIVE_VALUE_PATTERNS,
@@ -35,6 +36,8 @@ def pattern_hit(text: Column, name: str) -> Column:
     needs = PATTERN_REQUIRES.get(name)
     if needs:
         hit = reduce(lambda a, b: a | b, [text.contains(x) for x in needs]) & hit
+    if name in PATTERN_PREFILTER:
+        hit = text.rlike(PATTERN_PREFILTER[name]) & hit
     return hit
 
 

@@ -92,6 +92,13 @@ PATTERN_REQUIRES = {
     "member_id": ["MEMBER", "MBR", "ID"],
 }
 
+# Simple regular expressions a value must match for a pattern to match at all (cheap pre-filter).
+PATTERN_PREFILTER = {
+    "ssn": "[0-9]{3}",
+    "phone": "[0-9]{3}",
+    "date_of_birth": "[0-9][/-]",
+}
+
 
 # A character that is not a letter, digit, underscore or white space (Unicode classes).
 SPECIAL_CHAR_CLASS = r"[^\p{L}\p{N}_\s\p{Z}\x{85}\x{1C}-\x{1F}]"

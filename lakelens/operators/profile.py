@@ -3,10 +3,11 @@
 A profile is computed in at most two passes over the table, whatever its
 width:
 
-1. one aggregate holding, for every column, null count, exact distinct count,
-   numeric statistics, special-character count and date-format fits. The
-   exact distinct counts make Spark expand rows per column before a partial
-   aggregate, so the shuffle carries distinct values per partition, not rows;
+1. one aggregate holding, for every column, null count, numeric statistics,
+   special-character count, date-format fits, personal-data matches and
+   byte size, plus one aggregate of exact distinct counts (Spark expands
+   rows per column before a partial aggregate, so the shuffle carries
+   distinct values per partition, not rows);
 2. a value-count pass over only the columns with at most ``max_distinct``
    distinct values (the gate), melted into ``(column, value)`` pairs and
    partially aggregated on the map side, so each task ships at most
@@ -498,9 +499,9 @@ def column_statistics(df: DataFrame) -> DataFrame:
     """
     fields = _fields(df)
     aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
+    distinct: list[Column] = [F.count_distinct(comparable(col(n), t)).alias(f"d{i}") for i, (n, t) in enumerate(fields)]
     for i, (n, t) in enumerate(fields):
         aggs.append(F.count_if(is_missing(col(n), t)).alias(f"n{i}"))
-        aggs.append(F.count_distinct(comparable(col(n), t)).alias(f"d{i}"))
         aggs.append(F.coalesce(F.sum(_value_bytes(col(n), t)), F.lit(0)).cast("long").alias(f"by{i}"))
         if is_numeric(t):
             v = _numeric_value(n, t)
@@ -512,7 +513,9 @@ def column_statistics(df: DataFrame) -> DataFrame:
             aggs += _date_aggs(i, n, t)
         if value_tested(t):
             aggs.append(F.bool_or(F.coalesce(any_pattern(value_text(col(n), t)), F.lit(False))).alias(f"pv{i}"))
-    wide = df.agg(*aggs)
+    # Exact distinct counts make Spark expand each row once per column; kept in their own
+    # aggregate, the other statistics stay a plain partial/final aggregate in one codegen stage.
+    wide = df.agg(*aggs).crossJoin(df.agg(*distinct))
     rows = []
     null_d = F.lit(None).cast("double")
     for i, (n, t) in enumerate(fields):
