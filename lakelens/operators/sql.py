@@ -48,7 +48,10 @@ def check_read_only(spark: SparkSession, sql: str) -> None:
     """Raise :class:`NotReadOnly` unless the statement only reads."""
     if _REFUSED_START.match(_COMMENTS.sub(" ", sql)):
         raise NotReadOnly("procedure calls and dynamic statements are refused")
-    ops = plan_operators(spark, sql)
+    try:
+        ops = plan_operators(spark, sql)
+    except Exception as exc:  # a statement Spark cannot even explain is not run
+        raise NotReadOnly(f"statement cannot be checked: {str(exc).splitlines()[0][:200]}") from exc
     bad = sorted({op for op in ops if op not in READ_OPERATORS})
     if not ops or bad:
         raise NotReadOnly(f"statement uses operators that are not read-only: {bad or 'none parsed'}")
