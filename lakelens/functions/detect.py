@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelens.functions.patterns import (
@@ -30,21 +29,44 @@ def value_tested(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.StringType, T.TimestampType) + INTEGRAL_TYPES + FLOATING_TYPES)
 
 
-def pattern_hit(text: Column, name: str) -> Column:
-    """The text holds a match of pattern ``name``; a literal pre-filter skips most values cheaply."""
-    hit = text.rlike(JAVA_PATTERNS[name])
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _raw(text: str) -> str:
+    if "'" in text:
+        raise ValueError("patterns must not contain a single quote")
+    return f"r'{text}'"
+
+
+def pattern_hit_sql(column: str, name: str) -> str:
+    """SQL condition: column ``column`` holds a match of pattern ``name``.
+
+    Cheap necessary conditions (a literal the match must contain, or a simple
+    regular expression it must match) come first, so most values skip the
+    full pattern. One SQL expression per test keeps plans small to build.
+    """
+    c = _quote(column)
+    parts = []
     needs = PATTERN_REQUIRES.get(name)
     if needs:
-        hit = reduce(lambda a, b: a | b, [text.contains(x) for x in needs]) & hit
+        parts.append("(" + " OR ".join(f"contains({c}, {_raw(x)})" for x in needs) + ")")
     if name in PATTERN_PREFILTER:
-        hit = text.rlike(PATTERN_PREFILTER[name]) & hit
-    return hit
+        parts.append(f"({c} RLIKE {_raw(PATTERN_PREFILTER[name])})")
+    parts.append(f"({c} RLIKE {_raw(JAVA_PATTERNS[name])})")
+    return "(" + " AND ".join(parts) + ")"
+
+
+def pattern_hit(column: str, name: str) -> Column:
+    """Boolean column: column ``column`` holds a match of pattern ``name``."""
+    return F.expr(pattern_hit_sql(column, name))
 
 
-def pattern_hits(text: Column) -> dict[str, Column]:
-    """For each pattern name, a boolean column: the text holds a match."""
-    return {name: pattern_hit(text, name) for name in JAVA_PATTERNS}
+def pattern_hits(column: str) -> dict[str, Column]:
+    """For each pattern name, a boolean column: column ``column`` holds a match."""
+    return {name: pattern_hit(column, name) for name in JAVA_PATTERNS}
 
 
-def any_pattern(text: Column) -> Column:
-    return reduce(lambda a, b: a | b, pattern_hits(text).values())
+def any_pattern(column: str) -> Column:
+    """Boolean column: column ``column`` holds a match of any pattern."""
+    return F.expr("(" + " OR ".join(pattern_hit_sql(column, n) for n in JAVA_PATTERNS) + ")")

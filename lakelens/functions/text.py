@@ -119,8 +119,21 @@ def idiv(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def pct_half_up(n: Column, total: Column) -> Column:
-    """``100 * n / total`` rounded half up to 2 decimals, exactly; 0.0 when total is 0."""
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def pct_half_up(n: Column | str, total: Column | str) -> Column:
+    """``100 * n / total`` rounded half up to 2 decimals, exactly; 0.0 when total is 0.
+
+    Given column names, the expression is built as one SQL expression.
+    """
+    if isinstance(n, str) and isinstance(total, str):
+        a, t = _sql_name(n), _sql_name(total)
+        return F.expr(
+            f"CASE WHEN CAST({t} AS BIGINT) = 0 THEN 0.0D "
+            f"ELSE (CAST({a} AS BIGINT) * 20000 + CAST({t} AS BIGINT)) div (CAST({t} AS BIGINT) * 2) / 100.0D END"
+        )
     n = n.cast("long")
     total = total.cast("long")
     hundredths = idiv(n * F.lit(20000) + total, total * F.lit(2))

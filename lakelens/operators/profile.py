@@ -304,6 +304,12 @@ def fits_date_format(text: Column, index: int) -> Column:
     return text.rlike(layout) & F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
 
 
+def _fits_sql(text: str, index: int) -> str:
+    layout, pattern = _DATE_CHECKS[index]
+    pattern = pattern.replace("'", "\\'")
+    return f"({text} RLIKE r'{layout}' AND try_to_timestamp({text}, '{pattern}') IS NOT NULL)"
+
+
 def is_date_like(name: str, dtype: T.DataType) -> bool:
     return "date" in name.lower() or isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType))
 
@@ -331,11 +337,21 @@ def _date_aggs(i: int, name: str, dtype: T.DataType) -> list[Column]:
             F.count_if(tested & whole & year_ok).alias(f"dw{i}"),
             F.count_if(tested & year_ok).alias(f"dy{i}"),
         ]
-    text = value_text(non_nan(c, dtype), dtype)
-    tested = text.isNotNull() & (text != "")
-    return [F.count_if(tested).alias(f"dt{i}")] + [
-        F.count_if(tested & fits_date_format(text, k)).alias(f"df{i}_{k}") for k in range(len(DATE_FORMATS))
+    base = "_dt" + str(i)
+    text = f"`{base}`"
+    tested = f"({text} IS NOT NULL AND {text} <> '')"
+    aggs = [F.expr(f"count_if({tested})").alias(f"dt{i}")]
+    aggs += [
+        F.expr(f"count_if({tested} AND {_fits_sql(text, k)})").alias(f"df{i}_{k}") for k in range(len(DATE_FORMATS))
     ]
+    return aggs
+
+
+def _date_text(i: int, name: str, dtype: T.DataType) -> Column | None:
+    """The text a non-timestamp date-like column is tested as (projected once as ``_dt<i>``)."""
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return None
+    return value_text(non_nan(col(name), dtype), dtype).alias(f"_dt{i}")
 
 
 def _date_result(i: int, dtype: T.DataType) -> Column:
@@ -346,11 +362,10 @@ def _date_result(i: int, dtype: T.DataType) -> Column:
             .when(~F.col(f"dm{i}") & (F.col(f"dw{i}") == tested), F.lit(DATE_FORMATS[3]))
         )
     else:
-        fmt = reduce(
-            lambda acc, k: acc.when(F.col(f"df{i}_{k}") == tested, F.lit(DATE_FORMATS[k])),
-            range(1, len(DATE_FORMATS)),
-            F.when(F.col(f"df{i}_0") == tested, F.lit(DATE_FORMATS[0])),
+        cases = " ".join(
+            f"WHEN df{i}_{k} = dt{i} THEN '{DATE_FORMATS[k]}'" for k in range(len(DATE_FORMATS))
         )
+        fmt = F.expr(f"CASE {cases} END")
     return F.when(tested > 0, fmt)
 
 
@@ -360,8 +375,9 @@ def date_formats(df: DataFrame) -> DataFrame:
     schema = "column_name string, values_tested bigint, date_format string"
     if not fields:
         return df.sparkSession.createDataFrame([], schema)
+    texts = [e for e in (_date_text(i, n, t) for i, (n, t) in enumerate(fields)) if e is not None]
     aggs = [a for i, (n, t) in enumerate(fields) for a in _date_aggs(i, n, t)]
-    wide = df.agg(*aggs)
+    wide = df.select("*", *texts).agg(*aggs)
     rows = [
         F.struct(
             F.lit(n).alias("column_name"),
@@ -498,6 +514,10 @@ def column_statistics(df: DataFrame) -> DataFrame:
     this small result instead of the table.
     """
     fields = _fields(df)
+    # text forms are computed once per column and referenced by the aggregates below
+    texts = {i: value_text(col(n), t) for i, (n, t) in enumerate(fields) if value_tested(t)}
+    date_texts = [e for e in (_date_text(i, n, t) for i, (n, t) in enumerate(fields) if is_date_like(n, t)) if e is not None]
+    base = df.select("*", *[e.alias(f"_t{i}") for i, e in texts.items()], *date_texts)
     aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
     distinct: list[Column] = [F.count_distinct(comparable(col(n), t)).alias(f"d{i}") for i, (n, t) in enumerate(fields)]
     for i, (n, t) in enumerate(fields):
@@ -511,11 +531,11 @@ def column_statistics(df: DataFrame) -> DataFrame:
             aggs.append(F.count_if(_special(n)).alias(f"s{i}"))
         if is_date_like(n, t):
             aggs += _date_aggs(i, n, t)
-        if value_tested(t):
-            aggs.append(F.bool_or(F.coalesce(any_pattern(value_text(col(n), t)), F.lit(False))).alias(f"pv{i}"))
+        if i in texts:
+            aggs.append(F.bool_or(F.coalesce(any_pattern(f"_t{i}"), F.lit(False))).alias(f"pv{i}"))
     # Exact distinct counts make Spark expand each row once per column; kept in their own
     # aggregate, the other statistics stay a plain partial/final aggregate in one codegen stage.
-    wide = df.agg(*aggs).crossJoin(df.agg(*distinct))
+    wide = base.agg(*aggs).crossJoin(df.agg(*distinct))
     rows = []
     null_d = F.lit(None).cast("double")
     for i, (n, t) in enumerate(fields):
@@ -526,9 +546,9 @@ def column_statistics(df: DataFrame) -> DataFrame:
                 F.lit(t.simpleString()).alias("data_type"),
                 (F.col(f"n{i}") > 0).alias("nullable"),
                 F.col(f"n{i}").alias("null_count"),
-                pct_half_up(F.col(f"n{i}"), F.col("rows")).alias("null_percentage"),
+                pct_half_up(f"n{i}", "rows").alias("null_percentage"),
                 F.col(f"d{i}").alias("unique_count"),
-                pct_half_up(F.col(f"d{i}"), F.col("rows")).alias("unique_percentage"),
+                pct_half_up(f"d{i}", "rows").alias("unique_percentage"),
                 (F.col(f"mn{i}") if numeric else null_d).alias("min_value"),
                 (F.col(f"mx{i}") if numeric else null_d).alias("max_value"),
                 (F.col(f"av{i}") if numeric else null_d).alias("mean_value"),

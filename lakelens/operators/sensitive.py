@@ -38,11 +38,13 @@ def sensitive_matches(df: DataFrame, table_name: str) -> DataFrame:
     if not fields:
         return df.sparkSession.createDataFrame([], schema)
     names = list(JAVA_PATTERNS)
+    # text forms once per column, referenced by every pattern
+    base = df.select(*[value_text(col(n), t).alias(f"_t{i}") for i, (n, t) in enumerate(fields)])
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, (n, t) in enumerate(fields):
-        hits = pattern_hits(value_text(col(n), t))
+    for i, _ in enumerate(fields):
+        hits = pattern_hits(f"_t{i}")
         aggs += [F.count_if(hits[p]).alias(f"m{i}_{j}") for j, p in enumerate(names)]
-    wide = df.agg(*aggs)
+    wide = base.agg(*aggs)
     cells = [
         F.struct(
             F.lit(n).alias("column_name"),
@@ -91,7 +93,7 @@ def message_sensitive_scan(messages: DataFrame) -> DataFrame:
     """
     distinct = distinct_rows(messages)
     content = F.col("content")
-    hits = pattern_hits(content)
+    hits = pattern_hits("content")
     flagged = reduce(lambda a, b: a | b, hits.values())
     agg = distinct.groupBy("session_id").agg(
         F.count_if(content.isNotNull()).alias("messages_scanned"),
