@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,13 +99,25 @@ def table_quality_score(spark: SparkSession, folder: str, tables: list[str] = PR
     return _union(parts)
 
 
-def profile_tables(spark: SparkSession, folder: str, tables: list[str], out_dir: str) -> DataFrame:
-    """Profile each table, write table profiles with nested column profiles, return them."""
-    profiles = []
-    for name in tables:
-        profiles.append(P.profile_table(read_table(spark, folder, name), name))
-    _union(profiles).write.mode("overwrite").parquet(f"{out_dir}/table_profiles")
-    return spark.read.parquet(f"{out_dir}/table_profiles")
+def profile_tables(
+    spark: SparkSession, folder: str, tables: list[str], out_dir: str, parallel: int = 4
+) -> DataFrame:
+    """Profile each table, write table profiles with nested column profiles, return them.
+
+    Each table's profile is an independent chain of small jobs, so up to
+    ``parallel`` tables are profiled at once from a thread pool; Spark runs
+    their jobs concurrently on the same executors.
+    """
+
+    def one(name: str) -> str:
+        path = f"{out_dir}/table_profiles/table_name={name}"
+        P.profile_table(read_table(spark, folder, name), name).drop("table_name").write.mode("overwrite").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        list(pool.map(one, tables))
+    profiles = spark.read.parquet(f"{out_dir}/table_profiles")
+    return profiles.select("table_name", *[c for c in profiles.columns if c != "table_name"])
 
 
 def profile_table_summary(
