@@ -33,6 +33,21 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return keyed.select(*[F.map_from_entries(_q(c)).alias(c) if c in maps else _q(c) for c in df.columns])
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of the whole row in a canonical JSON form (maps as entries sorted by key).
+
+    Equal rows have equal digests; 32 bytes stand in for the row wherever
+    only its identity is needed (exact-duplicate counting, stream state).
+    """
+    parts = []
+    for f in df.schema.fields:
+        c = _q(f.name)
+        if isinstance(f.dataType, T.MapType):
+            c = F.array_sort(F.map_entries(c))
+        parts.append(c.alias(f.name))
+    return F.sha2(F.to_json(F.struct(*parts)), 256)
+
+
 def dense_sequence(df: DataFrame, order: list[Column], start: Column | int, name: str = "seq_no") -> DataFrame:
     """Number the rows ``start + 1, start + 2, ...`` in the given order, without a one-task window.
 

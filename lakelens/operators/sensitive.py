@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelens.functions.detect import JAVA_PATTERNS, name_fragments, pattern_hits, value_tested
-from lakelens.functions.rows import distinct_rows
+from lakelens.functions.rows import row_digest
 from lakelens.functions.text import pct_half_up, value_text
 from lakelens.operators.profile import col
 
@@ -88,17 +88,22 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def message_sensitive_scan(messages: DataFrame) -> DataFrame:
     """Per session: messages scanned, messages with personal data, and the patterns found.
 
-    Exact repeated rows are one message. Each pattern flag is reduced with
-    ``bool_or`` per session, so no list of messages is gathered.
+    Exact repeated rows are one message. Patterns are tested on every row
+    where the data lies; then only (session, row digest, flags) is
+    de-duplicated, so the shuffle never carries message texts.
     """
-    distinct = distinct_rows(messages)
-    content = F.col("content")
     hits = pattern_hits("content")
-    flagged = reduce(lambda a, b: a | b, hits.values())
-    agg = distinct.groupBy("session_id").agg(
-        F.count_if(content.isNotNull()).alias("messages_scanned"),
-        F.count_if(F.coalesce(flagged, F.lit(False))).alias("messages_flagged"),
-        *[F.bool_or(F.coalesce(h, F.lit(False))).alias(f"p_{name}") for name, h in hits.items()],
+    flags = messages.select(
+        "session_id",
+        row_digest(messages).alias("_row"),
+        F.col("content").isNotNull().alias("_scanned"),
+        *[F.coalesce(h, F.lit(False)).alias(f"p_{name}") for name, h in hits.items()],
+    ).dropDuplicates(["session_id", "_row"])
+    flagged = reduce(lambda a, b: a | b, [F.col(f"p_{name}") for name in hits])
+    agg = flags.groupBy("session_id").agg(
+        F.count_if("_scanned").alias("messages_scanned"),
+        F.count_if(flagged).alias("messages_flagged"),
+        *[F.bool_or(f"p_{name}").alias(f"p_{name}") for name in hits],
     )
     found = F.filter(
         F.array(*[F.when(F.col(f"p_{name}"), F.lit(name)) for name in sorted(hits)]),

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelens.functions.rows import distinct_rows
+from lakelens.functions.rows import distinct_rows, row_digest
 from lakelens.functions.scan import asof_last, running_count
 
 REQUIRED_SECTIONS = [
@@ -328,23 +328,35 @@ def _status_of(message_type: Column, has_error: Column) -> Column:
     )
 
 
-def message_state(messages: DataFrame) -> DataFrame:
-    """Per session from distinct messages: status, message count, last input time.
+def message_state(messages: DataFrame, rows_are_distinct: bool = False) -> DataFrame:
+    """Per session: status, number of distinct messages, last input time.
 
-    The last status-moving message is a ``max_by`` over its order key, so
-    sessions of any size combine partially on the map side.
+    Exact copies cannot change the last status-moving message (a ``max_by``
+    over its order key) nor the last input time, so those are aggregated over
+    all rows with map-side combining. Only the message count needs distinct
+    rows: it counts distinct (session, 32-byte row digest) pairs, so the
+    shuffle carries digests, not message texts.
     """
     has_error = F.coalesce(F.map_contains_key("metadata", F.lit("error_type")), F.lit(False))
     moving = F.col("message_type").isin(STATUS_TYPES)
     is_input = (F.col("message_type") == "user_input") | ((F.col("message_type") == "system_message") & ~has_error)
     key = F.struct("sent_at", "message_id", "content", "message_type", has_error.alias("e"))
-    agg = messages.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("message_count"),
+    state = [
         F.max_by(F.when(moving, F.struct(F.col("message_type").alias("t"), has_error.alias("e"))), F.when(moving, key)).alias(
             "_last"
         ),
         F.max(F.when(is_input, F.col("sent_at"))).alias("last_input_at"),
-    )
+    ]
+    if rows_are_distinct:
+        agg = messages.groupBy("session_id").agg(F.count(F.lit(1)).alias("message_count"), *state)
+    else:
+        counts = (
+            messages.select("session_id", row_digest(messages).alias("_row"))
+            .dropDuplicates()
+            .groupBy("session_id")
+            .agg(F.count(F.lit(1)).alias("message_count"))
+        )
+        agg = messages.groupBy("session_id").agg(*state).join(counts, "session_id")
     return agg.select(
         "session_id",
         F.coalesce(_status_of(F.col("_last.t"), F.col("_last.e")), F.lit("idle")).alias("status"),
@@ -355,7 +367,7 @@ def message_state(messages: DataFrame) -> DataFrame:
 
 def session_status(sessions: DataFrame, messages: DataFrame, captures: DataFrame | None = None) -> DataFrame:
     """Status, message count, last activity (and completion) of every session in either log."""
-    state = message_state(distinct_messages(messages))
+    state = message_state(messages)
     starts = sessions.groupBy("session_id").agg(F.max("created_at").alias("created_at"))
     ids = sessions.select("session_id").unionByName(state.select("session_id")).distinct()
     out = ids.join(starts, "session_id", "left").join(state, "session_id", "left").select(

@@ -18,11 +18,12 @@ distinct rows; use the RocksDB state store provider at scale.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lakelens.functions.rows import row_digest
 from lakelens.operators import sessions as S
 from lakelens.workspace import VERSION_COLUMN, read_version, write_version
 
@@ -48,17 +49,6 @@ CAPTURE_SCHEMA = T.StructType(
 )
 
 
-def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of the whole row in a canonical JSON form (maps as entries sorted by key)."""
-    parts = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.MapType):
-            c = F.array_sort(F.map_entries(c))
-        parts.append(c.alias(f.name))
-    return F.sha2(F.to_json(F.struct(*parts)), 256)
-
-
 def read_log(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -108,7 +98,7 @@ def status_stream(
 ) -> StreamingQuery:
     """Start the live session-status job; the status table is at ``table_root``."""
     messages = distinct_stream(read_log(spark, source, MESSAGE_SCHEMA, max_files_per_trigger))
-    state = S.message_state(messages)
+    state = S.message_state(messages, rows_are_distinct=True)
     starts = sessions.groupBy("session_id").agg(F.max("created_at").alias("created_at"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
