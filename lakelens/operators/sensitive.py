@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakelens.functions.detect import JAVA_PATTERNS, name_fragments, pattern_hits, value_tested
 from lakelens.functions.rows import row_digest

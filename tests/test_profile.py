@@ -1,10 +1,8 @@
 """Profiling rules on small frames built for the test, and consistency of the whole profile."""
 
 import datetime as dt
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakelens.operators import profile as P
 from lakelens.operators import sensitive as S
