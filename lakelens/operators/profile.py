@@ -403,16 +403,26 @@ def sample_rows(df: DataFrame, n: int = 10_000) -> DataFrame:
     return df.orderBy(*row_order(df)).limit(n)
 
 
-def sample_values(df: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
+def sample_values(df: DataFrame, n: int = SAMPLE_SIZE, probe_factor: int = 10) -> DataFrame:
     """For each column, its first ``n`` non-null values (NaN as null) under the full-row order.
 
-    Each column is one bounded top-n (a heap of ``n`` rows per task), so no
-    task holds more than ``n`` rows per column.
+    One bounded top-``n * probe_factor`` pass takes a prefix of the global
+    order (a heap per task, then a merge). A column with at least ``n``
+    non-null values in that prefix has its first ``n`` there, because the
+    non-null rows of the column keep their order inside the prefix; only
+    sparser columns need a top-``n`` pass of their own. Rows equal in all
+    columns are interchangeable, so a prefix cut between them is harmless.
     """
     order = row_order(df)
+    fields = _fields(df)
+    head = checkpointed(df.orderBy(*order).limit(n * probe_factor))
+    present = head.agg(
+        *[F.count_if(~is_missing(col(name), dtype)).alias(f"c{i}") for i, (name, dtype) in enumerate(fields)]
+    ).first()
     parts = []
-    for name, dtype in _fields(df):
-        top = df.where(~is_missing(col(name), dtype)).orderBy(*order).limit(n)
+    for i, (name, dtype) in enumerate(fields):
+        source = head if present[f"c{i}"] >= n else df
+        top = source.where(~is_missing(col(name), dtype)).orderBy(*order).limit(n)
         parts.append(
             top.select(
                 F.lit(name).alias("column_name"),

@@ -145,3 +145,14 @@ def test_table_profile_matches_score_and_size(spark, sf001):
     size = P.size_estimate(df).first()
     assert (table["total_bytes"], table["estimated_size_mb"]) == (size["total_bytes"], size["estimated_size_mb"])
     assert table["row_count"] == df.count() and len(table["columns"]) == len(df.columns)
+
+
+def test_sample_values_sparse_column_falls_back_to_its_own_pass(spark):
+    rows = [(i, None if i < 50 else f"s{i:03d}") for i in range(60)]
+    df = spark.createDataFrame(rows, "k long, sparse string")
+    got = P.sample_values(df, 3, probe_factor=2).collect()
+    by_col = {}
+    for r in got:
+        by_col.setdefault(r["column_name"], []).append((r["position"], r["value"]))
+    assert sorted(by_col["k"]) == [(1, "0"), (2, "1"), (3, "2")]
+    assert sorted(by_col["sparse"]) == [(1, "s050"), (2, "s051"), (3, "s052")]
