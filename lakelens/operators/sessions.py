@@ -394,3 +394,28 @@ def session_export(sessions: DataFrame, messages: DataFrame, captures: DataFrame
     return status.join(meta, "session_id", "left").select(
         "session_id", "user_id", "created_at", "status", "completion_percentage", "message_count"
     )
+
+
+SLOW_RESPONSE_SECONDS = 5.0
+
+
+def response_latency(messages: DataFrame, slow_seconds: float = SLOW_RESPONSE_SECONDS) -> DataFrame:
+    """Per agent: agent responses, how many carry a processing time, its mean and maximum, and slow ones.
+
+    The processing time is read from ``metadata['processing_time']`` (seconds,
+    with or without an ``s`` suffix); unreadable values are left out. Exact
+    copies are one response: only (agent, row digest, seconds) is
+    de-duplicated, so message texts never cross the network.
+    """
+    responses = messages.where(F.col("message_type") == "agent_response")
+    text = F.regexp_extract(F.col("metadata")["processing_time"], r"^\s*([0-9]+(?:\.[0-9]+)?)\s*s?\s*$", 1)
+    rows = responses.select(
+        "agent_id", row_digest(responses).alias("_row"), F.nullif(text, F.lit("")).cast("double").alias("seconds")
+    ).dropDuplicates(["agent_id", "_row"])
+    return rows.groupBy("agent_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count("seconds").alias("timed_responses"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.max("seconds").alias("max_seconds"),
+        F.count_if(F.col("seconds") > slow_seconds).alias("slow_responses"),
+    )

@@ -77,3 +77,8 @@ def requirements_document(spark: SparkSession, folder: str, out_dir: str | None
     out = f"{out_dir or run_dir(spark, 'requirements_document')}/documents"
     docs.write.mode("overwrite").json(out)
     return spark.read.schema(docs.schema).json(out)
+
+
+def agent_response_latency(spark: SparkSession, folder: str, slow_seconds: float = S.SLOW_RESPONSE_SECONDS) -> DataFrame:
+    """Per agent: responses, timed responses, mean and maximum processing seconds, responses slower than 5 s."""
+    return S.response_latency(read_table(spark, folder, "messages"), slow_seconds)
