@@ -73,3 +73,24 @@ def test_reads_run(spark):
         {"t": spark.range(3)},
     )
     assert sorted(r["n"] for r in df.collect()) == [1, 2]
+
+
+def test_csv_file_ingest_keeps_bad_rows(spark, scratch):
+    path = os.path.join(scratch, "jobs.csv")
+    with open(path, "w") as f:
+        f.write('title,salary\n"Clerk, night",100\nDriver,NA\nbroken,1,extra\n')
+    loaded, rejected = R.ingest_csv_file(spark, path, os.path.join(scratch, "jobs"))
+    assert (loaded, rejected) == (2, 1)
+    table = spark.read.parquet(os.path.join(scratch, "jobs"))
+    assert dict(table.dtypes)["salary"] == "bigint"
+    assert sorted(r["title"] for r in table.collect()) == ["Clerk, night", "Driver"]
+
+
+def test_json_records_and_mongo_options(spark, scratch):
+    path = os.path.join(scratch, "records.json")
+    with open(path, "w") as f:
+        f.write('[{"a": 1, "b": "x"}, {"a": 2}]')
+    df = R.read_json(spark, path, multi_line=True)
+    assert sorted(tuple(r) for r in df.select("a", "b").collect()) == [(1, "x"), (2, None)]
+    opts = R.mongo_options("mongodb://db", "hr", "people")
+    assert opts["database"] == "hr" and opts["collection"] == "people" and int(opts["sampleSize"]) > 1000
