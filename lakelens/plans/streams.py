@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelens.streaming import sessions as L
-from lakelens.workspace import read_table, read_version, run_dir, table_files
+from lakelens.workspace import read_table, run_dir, table_files
 
 
 def session_status_stream(
@@ -22,7 +22,7 @@ def session_status_stream(
         f"{out}/session_status", f"{out}/_checkpoint", max_files_per_trigger=max_files_per_trigger,
     )
     query.awaitTermination()
-    return read_version(spark, f"{out}/session_status")
+    return L.read_state_table(spark, f"{out}/session_status")
 
 
 def session_completion_stream(
@@ -34,7 +34,7 @@ def session_completion_stream(
         max_files_per_trigger=max_files_per_trigger,
     )
     query.awaitTermination()
-    return read_version(spark, f"{out}/session_completion")
+    return L.read_state_table(spark, f"{out}/session_completion")
 
 
 def message_log_append_stream(

@@ -7,9 +7,10 @@ All three jobs use Structured Streaming's own state and checkpoints:
   row (maps as sorted entries), so the state holds 32 bytes per distinct
   row instead of the row itself;
 * the per-session aggregate (``groupBy(session_id)``) runs in update mode;
-  each micro-batch's changed sessions are merged into a versioned parquet
-  table by :func:`merge_batch`, which writes version ``batch_id`` from the
-  latest earlier version, so a replayed batch rewrites the same version;
+  each micro-batch's changed sessions are merged by :func:`merge_batch` into
+  a parquet table partitioned by a hash bucket of the session id, rewriting
+  only the buckets the micro-batch touches; a replayed batch carries the
+  same rows, so the merge is idempotent;
 * the message history sink is Spark's exactly-once parquet file sink.
 
 Without a watermark the de-duplication state grows with the number of
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakelens.functions.rows import row_digest
 from lakelens.operators import sessions as S
-from lakelens.workspace import VERSION_COLUMN, read_version, write_version
+from lakelens.workspace import checkpointed
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -60,22 +61,40 @@ def distinct_stream(stream: DataFrame) -> DataFrame:
     return stream.withColumn("_row", row_digest(stream)).dropDuplicates(["_row"]).drop("_row")
 
 
-def merge_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` found in ``batch`` in the table at ``root``, as version ``batch_id``."""
+BUCKETS = 64
+BUCKET_COLUMN = "_bucket"
+
+
+def merge_batch(batch: DataFrame, root: str, keys: list[str], buckets: int = BUCKETS) -> None:
+    """Replace the rows of ``keys`` found in ``batch`` in the table at ``root``.
+
+    The table is partitioned by a hash bucket of the keys; only the buckets
+    the micro-batch touches are read, merged (materialised in the checkpoint
+    folder) and overwritten. A replayed micro-batch carries the same full
+    rows, so merging it again leaves the table unchanged.
+    """
     spark = batch.sparkSession
+    changed = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets))).persist()
     try:
-        earlier = spark.read.parquet(root).where(F.col(VERSION_COLUMN) < batch_id)
-        base = earlier.agg(F.max(VERSION_COLUMN)).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        base = None
-    if base is None:
-        nxt = batch
-    else:
-        current = read_version(spark, root, base)
-        nxt = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    write_version(nxt, root, version=batch_id)
+        touched = [r[0] for r in changed.select(BUCKET_COLUMN).distinct().collect()]
+        if not touched:
+            return
+        try:
+            current = spark.read.parquet(root).where(F.col(BUCKET_COLUMN).isin(touched))
+            merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            merged = changed
+        merged = checkpointed(merged)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(root)
+    finally:
+        changed.unpersist()
+
+
+def read_state_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current content of a table kept by a live job."""
+    return spark.read.parquet(root).drop(BUCKET_COLUMN)
 
 
 def _run(query_writer, checkpoint: str, trigger: str) -> StreamingQuery:
@@ -106,7 +125,7 @@ def status_stream(
             "session_id", "status", "message_count",
             F.greatest("created_at", "last_input_at").alias("last_activity"),
         )
-        merge_batch(rows, batch_id, table_root, ["session_id"])
+        merge_batch(rows, table_root, ["session_id"])
 
     return _run(state.writeStream.outputMode("update").foreachBatch(update), checkpoint, trigger)
 
@@ -124,7 +143,7 @@ def completion_stream(
     flags = captures.groupBy("session_id").agg(*[F.bool_or(F.col("section") == s).alias(s) for s in S.REQUIRED_SECTIONS])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(S.completion_from_flags(batch), batch_id, table_root, ["session_id"])
+        merge_batch(S.completion_from_flags(batch), table_root, ["session_id"])
 
     return _run(flags.writeStream.outputMode("update").foreachBatch(update), checkpoint, trigger)
 
@@ -142,6 +161,3 @@ def history_stream(
     return _run(messages.writeStream.outputMode("append").format("parquet").option("path", table_path), checkpoint, trigger)
 
 
-def read_table_state(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current (latest) version of a table kept by a live job."""
-    return read_version(spark, table_root)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakelens.operators import sessions as S
 from lakelens.streaming import sessions as L
-from lakelens.workspace import read_version, read_table
+from lakelens.workspace import read_table
 from tests.compare import assert_same_rows
 
 
@@ -42,7 +42,7 @@ def test_status_stream_equals_batch(spark, data_root, scratch, folder_name):
     L.status_stream(spark, src, sessions, table, cp, max_files_per_trigger=1).awaitTermination()
     stage(os.path.join(scratch, "parts"), src, ["part2", "part3"])
     L.status_stream(spark, src, sessions, table, cp, max_files_per_trigger=1).awaitTermination()
-    got = read_version(spark, table)
+    got = L.read_state_table(spark, table)
     expected = S.session_status(sessions, messages).join(messages.select("session_id").distinct(), "session_id")
     cols = ["session_id", "status", "message_count", "last_activity"]
     assert_same_rows(got.select(cols).collect(), expected.select(cols).collect(), cols)
@@ -59,7 +59,7 @@ def test_completion_stream_equals_batch(spark, data_root, scratch, folder_name):
     L.completion_stream(spark, src, table, cp, max_files_per_trigger=1).awaitTermination()
     stage(os.path.join(scratch, "parts"), src, ["part3"])
     L.completion_stream(spark, src, table, cp, max_files_per_trigger=1).awaitTermination()
-    got = read_version(spark, table)
+    got = L.read_state_table(spark, table)
     expected = S.completion(captures)
     assert_same_rows(got.collect(), expected.select(*got.columns).collect(), got.columns)
 
