@@ -70,3 +70,13 @@ def test_versions_are_idempotent(spark, scratch):
     assert write_version(df.union(df), scratch) == 1
     assert write_version(df, scratch, version=1) == 1
     assert read_version(spark, scratch).count() == 1
+
+
+def test_dense_sequence_is_consecutive_across_partitions(spark):
+    from lakelens.functions.rows import dense_sequence
+
+    df = spark.range(0, 2000, 1, 8).selectExpr("cast((id * 7919) % 2000 as string) as k")
+    numbered = dense_sequence(df, [F.col("k").asc()], 100, name="n").collect()
+    got = sorted((r["n"], r["k"]) for r in numbered)
+    assert [n for n, _ in got] == list(range(101, 2101))
+    assert [k for _, k in got] == sorted(k for _, k in got)
