@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelens.functions.detect import JAVA_PATTERNS, name_fragments, pattern_hits, value_tested
+from lakelens.functions.detect import JAVA_PATTERNS, any_pattern, name_fragments, pattern_hits, value_tested
 from lakelens.functions.rows import row_digest
 from lakelens.functions.text import pct_half_up, value_text
 from lakelens.operators.profile import col
@@ -64,14 +64,23 @@ def sensitive_matches(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def sensitive_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: flagged by name, by any value, and either."""
+    """One row per column: flagged by name, by any value, and either.
+
+    One aggregate per table: a short-circuiting "any pattern" test per value,
+    reduced with ``bool_or`` per column.
+    """
+    fields = [(f.name, f.dataType) for f in df.schema.fields]
+    tested = [(i, n, t) for i, (n, t) in enumerate(fields) if value_tested(t)]
+    if tested:
+        base = df.select(*[value_text(col(n), t).alias(f"_t{i}") for i, n, t in tested])
+        wide = base.agg(*[F.bool_or(F.coalesce(any_pattern(f"_t{i}"), F.lit(False))).alias(f"v{i}") for i, _, _ in tested])
+        cells = [F.struct(F.lit(n).alias("column_name"), F.coalesce(F.col(f"v{i}"), F.lit(False)).alias("by_value"))
+                 for i, n, _ in tested]
+        values = wide.select(F.inline(F.array(*cells)))
+    else:
+        values = df.sparkSession.createDataFrame([], "column_name string, by_value boolean")
     by_name = sensitive_by_name(df, table_name)
-    by_value = (
-        sensitive_matches(df, table_name)
-        .groupBy("column_name")
-        .agg(F.max(F.col("matched_rows") > 0).alias("by_value"))
-    )
-    return by_name.join(by_value, "column_name", "left").select(
+    return by_name.join(values, "column_name", "left").select(
         "table_name",
         "column_name",
         "by_name",
