@@ -111,7 +111,7 @@ def profile_tables(
 
     def one(name: str) -> str:
         path = f"{out_dir}/table_profiles/table_name={name}"
-        P.profile_table(read_table(spark, folder, name), name).drop("table_name").write.mode("overwrite").parquet(path)
+        P.profile_table(read_table(spark, folder, name), name).drop("table_name").write.mode("errorifexists").parquet(path)
         return path
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
@@ -168,7 +168,7 @@ def discover_source_report(
     out_dir = out_dir or run_dir(spark, "discover_source_report")
     profiles = profile_tables(spark, folder, tables, out_dir)
     columns = profiles.select("table_name", F.explode("columns").alias("c")).select("table_name", "c.*")
-    columns.write.mode("overwrite").parquet(f"{out_dir}/column_profiles")
+    columns.write.mode("errorifexists").parquet(f"{out_dir}/column_profiles")
     columns = spark.read.parquet(f"{out_dir}/column_profiles")
     flags = columns.agg(
         F.array_sort(
@@ -197,5 +197,5 @@ def discover_source_report(
         "mean_quality_score",
         recs.alias("recommendations"),
     )
-    report.write.mode("overwrite").parquet(f"{out_dir}/source_report")
+    report.write.mode("errorifexists").parquet(f"{out_dir}/source_report")
     return spark.read.parquet(f"{out_dir}/source_report")

@@ -91,7 +91,7 @@ def run_quality_checks(spark: SparkSession, folder: str, rules: Q.Rules = RULES,
     )
     result = Q.run_checks(_load(spark, folder, names), rules)
     out = f"{out_dir or run_dir(spark, 'run_quality_checks')}/check_results"
-    result.write.mode("overwrite").parquet(out)
+    result.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -29,7 +29,7 @@ def materialize_cleaned_candidates(spark: SparkSession, folder: str, out_path: s
     """Write a cleaned copy of candidates under a new name and return it."""
     cleaned = W.clean_table(read_table(spark, folder, "candidates"))
     out = out_path or f"{run_dir(spark, 'materialize_cleaned_candidates')}/candidates_clean"
-    cleaned.write.mode("overwrite").parquet(out)
+    cleaned.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelens.operators import sessions as S
-from lakelens.workspace import read_table, run_dir
+from lakelens.workspace import read_table, read_version, run_dir, write_version
 
 
 def _captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,19 +64,21 @@ def session_export_json(spark: SparkSession, folder: str, out_dir: str | None =
         read_table(spark, folder, "sessions"), read_table(spark, folder, "messages"), _captures(spark, folder)
     )
     out = f"{out_dir or run_dir(spark, 'session_export_json')}/sessions_json"
-    rows.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out)
+    rows.write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out)
     return spark.read.schema(rows.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out)
 
 
 def requirements_document(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Build each session's requirements document, write one JSON document per session, return them.
 
-    A rerun into the same folder replaces the documents.
+    Documents are written as a new version of ``<out_dir>/documents``; the
+    latest version is the current set, so a rerun into the same folder
+    replaces every session's document without removing earlier files.
     """
     docs = S.requirements_document(_captures(spark, folder))
-    out = f"{out_dir or run_dir(spark, 'requirements_document')}/documents"
-    docs.write.mode("overwrite").json(out)
-    return spark.read.schema(docs.schema).json(out)
+    root = f"{out_dir or run_dir(spark, 'requirements_document')}/documents"
+    version = write_version(docs, root, fmt="json")
+    return read_version(spark, root, version, fmt="json", schema=docs.schema)
 
 
 def agent_response_latency(spark: SparkSession, folder: str, slow_seconds: float = S.SLOW_RESPONSE_SECONDS) -> DataFrame:

@@ -22,12 +22,13 @@ files otherwise.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelens.functions.patterns import CSV_NULL_TOKENS
-from lakelens.workspace import read_version
+from lakelens.workspace import read_version, write_version
 
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 TRIM = r"^\s+|\s+$"
@@ -154,24 +155,45 @@ def _infer(wide: DataFrame, columns: list[str]) -> DataFrame | None:
     return wide.select("file_name", "line_no", *out)
 
 
+LOAD_COLUMN = "_load"
+
+
+def loaded_files(spark, out_dir: str) -> DataFrame | None:
+    """The manifest: one row per loaded file with the load that committed it (None before any load)."""
+    try:
+        return read_version(spark, f"{out_dir}/_loaded_files")
+    except FileNotFoundError:
+        return None
+
+
+def read_loaded(spark, out_dir: str, table: str) -> DataFrame:
+    """Rows of a loaded table (or of the quarantine) that belong to committed loads only."""
+    manifest = loaded_files(spark, out_dir)
+    rows = spark.read.parquet(f"{out_dir}/{table}")
+    if manifest is None:
+        return rows.limit(0).drop(LOAD_COLUMN)
+    return rows.join(F.broadcast(manifest), ["file_name", LOAD_COLUMN], "left_semi").drop(LOAD_COLUMN)
+
+
 def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
     """Load good lines into one typed table per distinct header and quarantine bad lines.
 
-    Tables are partitioned by ``file_name`` and written with dynamic
-    partition overwrite, so loading a file again replaces its rows; files
-    listed in the ``_loaded_files`` table are skipped on a rerun. Returns
-    the long form of the good lines of this run.
+    Every row written carries this run's load id and is appended, partitioned
+    by ``file_name``; nothing written before is replaced. The
+    ``_loaded_files`` manifest gets a new version listing (file, load) once
+    all tables are written, and readers (:func:`read_loaded`) keep only rows
+    of committed loads, so a run stopped half-way leaves nothing visible and
+    a rerun loads each file once. Files already in the manifest are skipped.
+    Returns the long form of the good lines of this run.
     """
     spark = lines.sparkSession
-    manifest = f"{out_dir}/_loaded_files"
+    load = uuid.uuid4().hex
+    manifest = loaded_files(spark, out_dir)
+    if manifest is not None:
+        lines = lines.join(manifest.select("file_name"), "file_name", "left_anti")
+    parsed = parse_lines(lines).withColumn(LOAD_COLUMN, F.lit(load)).persist()
     try:
-        done = read_version(spark, manifest)
-        lines = lines.join(done.select("file_name"), "file_name", "left_anti")
-    except FileNotFoundError:
-        pass
-    parsed = parse_lines(lines).persist()
-    try:
-        rejected_lines(parsed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        rejected_lines(parsed).withColumn(LOAD_COLUMN, F.lit(load)).write.mode("append").partitionBy(
             "file_name"
         ).parquet(f"{out_dir}/_quarantine")
         layouts = [r["header"] for r in parsed.select("header").distinct().collect()]
@@ -185,18 +207,15 @@ def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
             typed = _infer(wide, cols)
             if typed is None:
                 continue
-            typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
+            typed.withColumn(LOAD_COLUMN, F.lit(load)).write.mode("append").partitionBy("file_name").parquet(
                 f"{out_dir}/{header_table_name(header)}"
             )
-        from lakelens.workspace import latest_version, write_version
-
-        loaded = parsed.select("file_name").distinct()
-        previous = latest_version(spark, manifest)
-        if previous is not None:
-            loaded = loaded.unionByName(read_version(spark, manifest, previous).select("file_name")).distinct()
-        write_version(loaded, manifest)
         result = long_fields(parsed)
-        result.write.mode("overwrite").parquet(f"{out_dir}/_fields")
+        result.write.mode("errorifexists").parquet(f"{out_dir}/_fields/{LOAD_COLUMN}={load}")
+        committed = parsed.select("file_name", F.lit(load).alias(LOAD_COLUMN)).distinct()
+        if manifest is not None:
+            committed = committed.unionByName(manifest)
+        write_version(committed, f"{out_dir}/_loaded_files")
     finally:
         parsed.unpersist()
-    return spark.read.schema(result.schema).parquet(f"{out_dir}/_fields")
+    return spark.read.schema(result.schema).parquet(f"{out_dir}/_fields/{LOAD_COLUMN}={load}")

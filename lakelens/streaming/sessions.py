@@ -7,10 +7,10 @@ All three jobs use Structured Streaming's own state and checkpoints:
   row (maps as sorted entries), so the state holds 32 bytes per distinct
   row instead of the row itself;
 * the per-session aggregate (``groupBy(session_id)``) runs in update mode;
-  each micro-batch's changed sessions are merged by :func:`merge_batch` into
-  a parquet table partitioned by a hash bucket of the session id, rewriting
-  only the buckets the micro-batch touches; a replayed batch carries the
-  same rows, so the merge is idempotent;
+  each micro-batch appends its changed sessions, tagged with the batch id,
+  to a change table (:func:`append_changes`) — cost proportional to the
+  changes, nothing rewritten; :func:`read_state_table` returns the latest
+  row per session, and a replayed batch only repeats identical rows;
 * the message history sink is Spark's exactly-once parquet file sink.
 
 Without a watermark the de-duplication state grows with the number of
@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakelens.functions.rows import row_digest
 from lakelens.operators import sessions as S
-from lakelens.workspace import checkpointed
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -61,40 +60,28 @@ def distinct_stream(stream: DataFrame) -> DataFrame:
     return stream.withColumn("_row", row_digest(stream)).dropDuplicates(["_row"]).drop("_row")
 
 
-BUCKETS = 64
-BUCKET_COLUMN = "_bucket"
+BATCH_COLUMN = "_batch"
 
 
-def merge_batch(batch: DataFrame, root: str, keys: list[str], buckets: int = BUCKETS) -> None:
-    """Replace the rows of ``keys`` found in ``batch`` in the table at ``root``.
+def append_changes(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Append a micro-batch's changed rows, tagged with the batch id, to the change table at ``root``.
 
-    The table is partitioned by a hash bucket of the keys; only the buckets
-    the micro-batch touches are read, merged (materialised in the checkpoint
-    folder) and overwritten. A replayed micro-batch carries the same full
-    rows, so merging it again leaves the table unchanged.
+    Nothing written before is replaced or removed. A replayed micro-batch
+    appends the same rows with the same id again, which readers collapse.
     """
-    spark = batch.sparkSession
-    changed = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets))).persist()
-    try:
-        touched = [r[0] for r in changed.select(BUCKET_COLUMN).distinct().collect()]
-        if not touched:
-            return
-        try:
-            current = spark.read.parquet(root).where(F.col(BUCKET_COLUMN).isin(touched))
-            merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            merged = changed
-        merged = checkpointed(merged)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(root)
-    finally:
-        changed.unpersist()
-
-
-def read_state_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current content of a table kept by a live job."""
-    return spark.read.parquet(root).drop(BUCKET_COLUMN)
+    batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(root)
+
+
+def read_state_table(spark: SparkSession, root: str, keys: list[str] = ["session_id"]) -> DataFrame:
+    """The current row per key of a change table kept by a live job: the one from the latest batch.
+
+    A grouped ``max_by`` with map-side combining, so the read stays parallel
+    however many batches have been appended.
+    """
+    changes = spark.read.parquet(root)
+    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
 
 
 def _run(query_writer, checkpoint: str, trigger: str) -> StreamingQuery:
@@ -125,7 +112,7 @@ def status_stream(
             "session_id", "status", "message_count",
             F.greatest("created_at", "last_input_at").alias("last_activity"),
         )
-        merge_batch(rows, table_root, ["session_id"])
+        append_changes(rows, batch_id, table_root)
 
     return _run(state.writeStream.outputMode("update").foreachBatch(update), checkpoint, trigger)
 
@@ -143,7 +130,7 @@ def completion_stream(
     flags = captures.groupBy("session_id").agg(*[F.bool_or(F.col("section") == s).alias(s) for s in S.REQUIRED_SECTIONS])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(S.completion_from_flags(batch), table_root, ["session_id"])
+        append_changes(S.completion_from_flags(batch), batch_id, table_root)
 
     return _run(flags.writeStream.outputMode("update").foreachBatch(update), checkpoint, trigger)
 

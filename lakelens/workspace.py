@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,10 +51,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
 VERSION_COLUMN = "_version"
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
+def latest_version(spark: SparkSession, root: str, fmt: str = "parquet") -> int | None:
     """Highest version written under ``root``, or None if nothing is there yet."""
     try:
-        row = spark.read.parquet(root).agg(F.max(VERSION_COLUMN)).first()
+        row = spark.read.format(fmt).load(root).select(VERSION_COLUMN).agg(F.max(VERSION_COLUMN)).first()
     except Exception as exc:  # no table written yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
@@ -61,32 +62,30 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return row[0]
 
 
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+def read_version(
+    spark: SparkSession, root: str, version: int | None = None, fmt: str = "parquet", schema=None
+) -> DataFrame:
     """One version of a versioned table (the latest by default), without the version column."""
     if version is None:
-        version = latest_version(spark, root)
+        version = latest_version(spark, root, fmt)
         if version is None:
             raise FileNotFoundError(f"no version written under {root}")
-    return spark.read.parquet(root).where(F.col(VERSION_COLUMN) == version).drop(VERSION_COLUMN)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(VERSION_COLUMN, T.IntegerType())]))
+    return reader.load(root).where(F.col(VERSION_COLUMN) == version).drop(VERSION_COLUMN)
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
-    """Write ``df`` as a version of the table at ``root`` and return its number.
+def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> int:
+    """Append ``df`` as the next version of the table at ``root`` and return its number.
 
-    Versions are partitions of one parquet table; writing the same version
-    again replaces only that partition, so a retried write is idempotent.
+    Versions are partitions of one table; a new version is a new partition,
+    so nothing already written is replaced or removed.
     """
     spark = df.sparkSession
-    if version is None:
-        last = latest_version(spark, root)
-        version = 0 if last is None else last + 1
-    (
-        df.withColumn(VERSION_COLUMN, F.lit(version))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION_COLUMN)
-        .parquet(root)
-    )
+    last = latest_version(spark, root, fmt)
+    version = 0 if last is None else last + 1
+    df.withColumn(VERSION_COLUMN, F.lit(version)).write.mode("append").partitionBy(VERSION_COLUMN).format(fmt).save(root)
     return version
 
 

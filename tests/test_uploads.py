@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakelens.functions.patterns import CSV_NULL_TOKENS
 from lakelens.sources import uploads as U
@@ -120,5 +121,18 @@ def test_ingest_writes_tables_once(spark, scratch):
     names = sorted(os.listdir(scratch))
     assert "_quarantine" in names and "_loaded_files" in names
     table = [n for n in names if n.startswith("id_")][0]
-    typed = spark.read.parquet(os.path.join(scratch, table))
+    typed = U.read_loaded(spark, scratch, table)
     assert dict(typed.dtypes)["id"] == "bigint"
+    assert sorted(r["line_no"] for r in typed.collect()) == [4]
+    assert U.read_loaded(spark, scratch, "_quarantine").count() == 5
+
+
+def test_rows_of_an_unfinished_load_stay_invisible(spark, scratch):
+    lines = spark.createDataFrame(ODD_ROWS, U.LINE_SCHEMA)
+    U.ingest(lines.where("file_name = 'a.csv'"), scratch)
+    table = [n for n in os.listdir(scratch) if n.startswith("name_")][0]
+    before = U.read_loaded(spark, scratch, table).count()
+    # a load that wrote rows but never reached its manifest entry
+    rows = spark.read.parquet(os.path.join(scratch, table)).limit(1).withColumn(U.LOAD_COLUMN, F.lit("unfinished"))
+    rows.write.mode("append").partitionBy("file_name").parquet(os.path.join(scratch, table))
+    assert U.read_loaded(spark, scratch, table).count() == before

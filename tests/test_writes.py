@@ -64,12 +64,12 @@ def test_clean_table(spark):
     assert got == [(1, "a"), (2, "A b")]
 
 
-def test_versions_are_idempotent(spark, scratch):
+def test_versions_append_and_read_latest(spark, scratch):
     df = spark.createDataFrame([(1,)], "x long")
     assert write_version(df, scratch) == 0
     assert write_version(df.union(df), scratch) == 1
-    assert write_version(df, scratch, version=1) == 1
-    assert read_version(spark, scratch).count() == 1
+    assert read_version(spark, scratch).count() == 2
+    assert read_version(spark, scratch, 0).count() == 1
 
 
 def test_dense_sequence_is_consecutive_across_partitions(spark):
