@@ -25,7 +25,5 @@ LARGE_CLUSTER_CONF = {
     # stream de-duplication and per-session state can outgrow memory
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # versioned tables and upload loads replace single partitions
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
 }
