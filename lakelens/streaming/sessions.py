@@ -148,3 +148,16 @@ def history_stream(
     return _run(messages.writeStream.outputMode("append").format("parquet").option("path", table_path), checkpoint, trigger)
 
 
+
+
+def compact_state_table(spark: SparkSession, root: str, new_root: str, keys: list[str] = ["session_id"]) -> int:
+    """Write the current row per key of the change table at ``root`` as a new change table at ``new_root``.
+
+    The compacted table holds one row per key, tagged with the latest batch id
+    seen, so a live job can continue appending to it; ``root`` is left as it is.
+    Returns the number of rows written.
+    """
+    last = spark.read.parquet(root).agg(F.max(BATCH_COLUMN)).first()[0]
+    current = read_state_table(spark, root, keys).withColumn(BATCH_COLUMN, F.lit(last).cast("long"))
+    current.write.mode("errorifexists").parquet(new_root)
+    return spark.read.parquet(new_root).count()

@@ -77,3 +77,12 @@ def test_history_stream_keeps_each_distinct_row_once(spark, data_root, scratch):
     got = spark.read.schema(L.MESSAGE_SCHEMA).parquet(table)
     expected = S.distinct_messages(messages)
     assert_same_rows(got.collect(), expected.select(*got.columns).collect(), got.columns)
+
+
+def test_compaction_keeps_the_current_rows(spark, scratch):
+    root, new_root = os.path.join(scratch, "changes"), os.path.join(scratch, "compacted")
+    for batch_id, rows in enumerate([[("s1", 1), ("s2", 1)], [("s1", 2)], [("s1", 2)]]):
+        L.append_changes(spark.createDataFrame(rows, "session_id string, n long"), batch_id, root)
+    assert L.compact_state_table(spark, root, new_root) == 2
+    got = sorted(map(tuple, L.read_state_table(spark, new_root).collect()))
+    assert got == sorted(map(tuple, L.read_state_table(spark, root).collect())) == [("s1", 2), ("s2", 1)]
