@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakelens.operators import profile as P
 from lakelens.operators import sensitive as S
@@ -156,3 +157,43 @@ def test_sample_values_sparse_column_falls_back_to_its_own_pass(spark):
         by_col.setdefault(r["column_name"], []).append((r["position"], r["value"]))
     assert sorted(by_col["k"]) == [(1, "0"), (2, "1"), (3, "2")]
     assert sorted(by_col["sparse"]) == [(1, "s050"), (2, "s051"), (3, "s052")]
+
+
+@pytest.mark.parametrize("table, column", [("candidates", "date_of_birth"), ("job_postings", "posted_date")])
+def test_text_date_fits_match_strptime(spark, sf001, table, column):
+    import duckdb
+
+    from lakelens.functions.patterns import DATE_FORMATS
+
+    df = read_table(spark, sf001, table).select(column)
+    got = df.agg(
+        *[F.count_if(F.col(column).isNotNull() & P.fits_date_format(F.col(column), k)).alias(f"f{k}")
+          for k in range(len(DATE_FORMATS))]
+    ).first()
+    layouts = [r"\d{4}-\d{1,2}-\d{1,2}", r"\d{1,2}/\d{1,2}/\d{4}", r"\d{1,2}/\d{1,2}/\d{4}",
+               r"\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}", r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}",
+               r"\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}"]
+    path = f"{sf001}/{table}.parquet"
+    sql = "SELECT " + ", ".join(
+        f"count(*) FILTER (WHERE regexp_full_match({column}, '{lay}') AND try_strptime({column}, '{fmt}') IS NOT NULL)"
+        for lay, fmt in zip(layouts, DATE_FORMATS)
+    ) + f" FROM read_parquet('{path}')"
+    expected = duckdb.sql(sql).fetchall()[0]
+    assert tuple(got) == expected
+
+
+def test_source_report_agrees_with_the_single_jobs(spark, sf001, scratch):
+    from lakelens.plans import profiling
+
+    tables = ["candidates", "job_postings", "raw_employers"]
+    report = profiling.discover_source_report(spark, sf001, tables=tables, out_dir=scratch).first()
+    sizes = {r["table_name"]: r for r in profiling.table_size_estimate(spark, sf001, tables).collect()}
+    scores = {r["table_name"]: r["data_quality_score"] for r in profiling.table_quality_score(spark, sf001, tables).collect()}
+    flags = profiling.sensitive_columns(spark, sf001, tables).where("is_potential_phi").collect()
+    assert report["total_tables"] == 3
+    assert report["total_rows"] == sum(read_table(spark, sf001, t).count() for t in tables)
+    assert round(report["total_size_mb"] * 100) == sum(round(sizes[t]["estimated_size_mb"] * 100) for t in tables)
+    cents = sum(round(scores[t] * 100) for t in tables)
+    assert report["mean_quality_score"] == (2 * cents + 3) // 6 / 100.0
+    assert report["phi_columns"] == sorted(f"{r['table_name']}.{r['column_name']}" for r in flags)
+    assert report["recommendations"]
