@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.operators import writes as W
+from lakelens.operators.sql import publish_view
 from lakelens.workspace import read_table, read_version, run_dir, write_version
 
 EMPLOYER_ORDER = ["loaded_at", "name", "city", "industry", "website", "phone", "employee_count"]
@@ -38,5 +39,4 @@ def jobs_by_city(spark: SparkSession, folder: str, view_name: str = "jobs_by_cit
     jobs = read_table(spark, folder, "job_postings")
     city = F.nullif(F.regexp_replace(F.col("city"), r"^\s+|\s+$", ""), F.lit(""))
     counts = W.count_distinct_by(jobs, city, "job_id", "city", "job_count")
-    counts.createOrReplaceTempView(view_name)
-    return spark.table(view_name)
+    return publish_view(counts, view_name)
