@@ -52,10 +52,10 @@ def _fields(df: DataFrame) -> list[tuple[str, T.DataType]]:
     return [(f.name, f.dataType) for f in df.schema.fields]
 
 
-def _long_form(wide: DataFrame, rows: list[Column]) -> DataFrame:
+def _long_form(wide: DataFrame, rows: list[Column], empty_schema: str = "column_name string") -> DataFrame:
     """Turn a one-row aggregate into one row per column (``inline`` of structs)."""
     if not rows:
-        return None
+        return wide.sparkSession.createDataFrame([], empty_schema)
     return wide.select(F.inline(F.array(*rows)))
 
 
@@ -91,7 +91,7 @@ def null_stats(df: DataFrame) -> DataFrame:
         )
         for i, (n, _) in enumerate(fields)
     ]
-    long = _long_form(wide, rows)
+    long = _long_form(wide, rows, "column_name string, null_count bigint, rows bigint")
     return long.select(
         "column_name",
         "null_count",
@@ -114,7 +114,7 @@ def distinct_stats(df: DataFrame) -> DataFrame:
         F.struct(F.lit(n).alias("column_name"), F.col(f"d{i}").alias("unique_count"), F.col("rows"))
         for i, (n, _) in enumerate(fields)
     ]
-    return _long_form(wide, rows).select(
+    return _long_form(wide, rows, "column_name string, unique_count bigint, rows bigint").select(
         "column_name",
         "unique_count",
         pct_half_up(F.col("unique_count"), F.col("rows")).alias("unique_percentage"),
@@ -137,7 +137,7 @@ def distinct_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.struct(F.lit(n).alias("column_name"), F.col(f"d{i}").alias("approx_unique_count"))
         for i, (n, _) in enumerate(fields)
     ]
-    return _long_form(wide, rows)
+    return _long_form(wide, rows, "column_name string, approx_unique_count bigint")
 
 
 def _numeric_value(name: str, dtype: T.DataType) -> Column:

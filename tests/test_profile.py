@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakelens.operators import profile as P
@@ -197,3 +199,22 @@ def test_source_report_agrees_with_the_single_jobs(spark, sf001, scratch):
     assert report["mean_quality_score"] == (2 * cents + 3) // 6 / 100.0
     assert report["phi_columns"] == sorted(f"{r['table_name']}.{r['column_name']}" for r in flags)
     assert report["recommendations"]
+
+
+def test_table_without_columns(spark):
+    df = spark.range(3).select()
+    assert P.null_stats(df).count() == 0 and P.distinct_stats(df).count() == 0
+    assert P.quality_score(df).first()[0] == 0.0
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "B", " a"]), st.floats(allow_infinity=False)), max_size=40))
+def test_value_counts_add_up_to_non_null_rows(spark, values):
+    texts = [None if v is None else str(v) for v in values]
+    floats = [v if isinstance(v, float) else None for v in values]
+    df = spark.createDataFrame(list(zip(texts, floats)), "t string, x double")
+    counts = P.value_counts(df, ["t", "x"]).collect()
+    for column, raw in (("t", texts), ("x", floats)):
+        non_null = sum(1 for v in raw if v is not None and v == v)
+        assert sum(r["count"] for r in counts if r["column_name"] == column and r["value"] is not None) == non_null
+        assert sum(r["count"] for r in counts if r["column_name"] == column) == len(raw)
