@@ -515,7 +515,7 @@ def quality_score(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Whole profiles
 
-def column_statistics(df: DataFrame) -> DataFrame:
+def column_statistics(df: DataFrame, approx_distinct: bool = False) -> DataFrame:
     """One aggregate pass: every per-column statistic except frequent values.
 
     Returns one row per column with data_type, null, distinct, numeric,
@@ -529,7 +529,12 @@ def column_statistics(df: DataFrame) -> DataFrame:
     date_texts = [e for e in (_date_text(i, n, t) for i, (n, t) in enumerate(fields) if is_date_like(n, t)) if e is not None]
     base = df.select("*", *[e.alias(f"_t{i}") for i, e in texts.items()], *date_texts)
     aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
-    distinct: list[Column] = [F.count_distinct(comparable(col(n), t)).alias(f"d{i}") for i, (n, t) in enumerate(fields)]
+    if approx_distinct:
+        # HyperLogLog buffers are ordinary aggregates: the whole profile is one scan
+        distinct: list[Column] = []
+        aggs += [F.approx_count_distinct(comparable(col(n), t), 0.02).alias(f"d{i}") for i, (n, t) in enumerate(fields)]
+    else:
+        distinct = [F.count_distinct(comparable(col(n), t)).alias(f"d{i}") for i, (n, t) in enumerate(fields)]
     for i, (n, t) in enumerate(fields):
         aggs.append(F.count_if(is_missing(col(n), t)).alias(f"n{i}"))
         aggs.append(F.coalesce(F.sum(_value_bytes(col(n), t)), F.lit(0)).cast("long").alias(f"by{i}"))
@@ -545,7 +550,7 @@ def column_statistics(df: DataFrame) -> DataFrame:
             aggs.append(F.bool_or(F.coalesce(any_pattern(f"_t{i}"), F.lit(False))).alias(f"pv{i}"))
     # Exact distinct counts make Spark expand each row once per column; kept in their own
     # aggregate, the other statistics stay a plain partial/final aggregate in one codegen stage.
-    wide = base.agg(*aggs).crossJoin(df.agg(*distinct))
+    wide = base.agg(*aggs).crossJoin(df.agg(*distinct)) if distinct else base.agg(*aggs)
     rows = []
     null_d = F.lit(None).cast("double")
     for i, (n, t) in enumerate(fields):
@@ -584,14 +589,20 @@ COLUMN_FIELDS = [
 ]
 
 
-def profile(df: DataFrame, table_name: str, max_distinct: int = MAX_DISTINCT) -> tuple[DataFrame, DataFrame]:
+def profile(
+    df: DataFrame, table_name: str, max_distinct: int = MAX_DISTINCT, approx_distinct: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Column profiles and the table profile of ``df``, from two passes over the table.
 
+    With ``approx_distinct`` the distinct counts are HyperLogLog estimates
+    (relative error about 2%) computed in the statistics pass itself, which
+    then reads the table once; the gated value-count pass stays exact.
+
     Returns ``(columns, table)``: one row per column (``COLUMN_FIELDS``), and
     one row with table_name, row_count, column_count, data_quality_score,
     estimated_size_mb, total_bytes and the nested column profiles.
     """
-    stats = column_statistics(df)
+    stats = column_statistics(df, approx_distinct)
     gated = [r["column_name"] for r in stats.where(F.col("unique_count") <= max_distinct).select("column_name").collect()]
     counts = value_counts(df, gated)
     top = (

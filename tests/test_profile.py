@@ -218,3 +218,12 @@ def test_value_counts_add_up_to_non_null_rows(spark, values):
         non_null = sum(1 for v in raw if v is not None and v == v)
         assert sum(r["count"] for r in counts if r["column_name"] == column and r["value"] is not None) == non_null
         assert sum(r["count"] for r in counts if r["column_name"] == column) == len(raw)
+
+
+def test_approximate_profile_is_close(spark, sf001):
+    df = read_table(spark, sf001, "job_postings")
+    exact = by_name(P.profile(df, "job_postings")[0].collect())
+    approx = by_name(P.profile(df, "job_postings", approx_distinct=True)[0].collect())
+    for c, r in exact.items():
+        assert abs(approx[c]["unique_count"] - r["unique_count"]) <= max(1, 0.08 * r["unique_count"])
+        assert approx[c]["null_count"] == r["null_count"] and approx[c]["top_values"] == r["top_values"]
