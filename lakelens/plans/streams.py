@@ -14,11 +14,16 @@ from lakelens.workspace import read_table, run_dir, table_files
 
 
 def session_status_stream(
-    spark: SparkSession, folder: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: str | None = None,
 ) -> DataFrame:
+    """Live session status from the message log; ``source`` is a folder of message files (default: the table)."""
     out = out_dir or run_dir(spark, "session_status_stream")
     query = L.status_stream(
-        spark, table_files(folder, "messages"), read_table(spark, folder, "sessions"),
+        spark, source or table_files(folder, "messages"), read_table(spark, folder, "sessions"),
         f"{out}/session_status", f"{out}/_checkpoint", max_files_per_trigger=max_files_per_trigger,
     )
     query.awaitTermination()
@@ -26,11 +31,16 @@ def session_status_stream(
 
 
 def session_completion_stream(
-    spark: SparkSession, folder: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: str | None = None,
 ) -> DataFrame:
+    """Live completion from the capture log; ``source`` is a folder of capture files (default: the table)."""
     out = out_dir or run_dir(spark, "session_completion_stream")
     query = L.completion_stream(
-        spark, table_files(folder, "captures"), f"{out}/session_completion", f"{out}/_checkpoint",
+        spark, source or table_files(folder, "captures"), f"{out}/session_completion", f"{out}/_checkpoint",
         max_files_per_trigger=max_files_per_trigger,
     )
     query.awaitTermination()
@@ -38,11 +48,16 @@ def session_completion_stream(
 
 
 def message_log_append_stream(
-    spark: SparkSession, folder: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: str | None = None,
 ) -> DataFrame:
+    """Distinct message history from the message log; ``source`` is a folder of message files (default: the table)."""
     out = out_dir or run_dir(spark, "message_log_append_stream")
     query = L.history_stream(
-        spark, table_files(folder, "messages"), f"{out}/message_history", f"{out}/_checkpoint",
+        spark, source or table_files(folder, "messages"), f"{out}/message_history", f"{out}/_checkpoint",
         max_files_per_trigger=max_files_per_trigger,
     )
     query.awaitTermination()
