@@ -515,7 +515,27 @@ def quality_score(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Whole profiles
 
-def column_statistics(df: DataFrame, approx_distinct: bool = False) -> DataFrame:
+COLUMN_GROUP = 50
+
+
+def column_statistics(df: DataFrame, approx_distinct: bool = False, group_size: int = COLUMN_GROUP) -> DataFrame:
+    """Per-column statistics of ``df`` (see :func:`_group_statistics`), in groups of ``group_size`` columns.
+
+    Each group is its own aggregate over only its columns, so generated code
+    stays small on wide tables and a columnar scan still reads every column
+    once in total.
+    """
+    names = df.columns
+    if len(names) <= group_size:
+        return _group_statistics(df, approx_distinct)
+    parts = [
+        _group_statistics(df.select(*[col(n) for n in names[start:start + group_size]]), approx_distinct, start)
+        for start in range(0, len(names), group_size)
+    ]
+    return checkpointed(reduce(DataFrame.unionByName, parts))
+
+
+def _group_statistics(df: DataFrame, approx_distinct: bool = False, ordinal_offset: int = 0) -> DataFrame:
     """One aggregate pass: every per-column statistic except frequent values.
 
     Returns one row per column with data_type, null, distinct, numeric,
@@ -576,7 +596,7 @@ def column_statistics(df: DataFrame, approx_distinct: bool = False) -> DataFrame
                 (F.coalesce(F.col(f"pv{i}"), F.lit(False)) if value_tested(t) else F.lit(False)).alias("by_value"),
                 F.col(f"by{i}").alias("bytes"),
                 F.col("rows").alias("rows"),
-                F.lit(i).alias("ordinal"),
+                F.lit(i + ordinal_offset).alias("ordinal"),
             )
         )
     return checkpointed(wide.select(F.inline(F.array(*rows))))

@@ -227,3 +227,13 @@ def test_approximate_profile_is_close(spark, sf001):
     for c, r in exact.items():
         assert abs(approx[c]["unique_count"] - r["unique_count"]) <= max(1, 0.08 * r["unique_count"])
         assert approx[c]["null_count"] == r["null_count"] and approx[c]["top_values"] == r["top_values"]
+
+
+def test_wide_table_is_profiled_in_column_groups(spark):
+    rows = [tuple([i] + [None if (i + j) % 7 == 0 else f"v{(i * j) % 5}" for j in range(119)]) for i in range(30)]
+    schema = "k long, " + ", ".join(f"c{j} string" for j in range(119))
+    df = spark.createDataFrame(rows, schema)
+    grouped = P.column_statistics(df, group_size=25).orderBy("ordinal").collect()
+    single = P.column_statistics(df, group_size=1000).orderBy("ordinal").collect()
+    assert [r["column_name"] for r in grouped] == df.columns
+    assert [tuple(r) for r in grouped] == [tuple(r) for r in single]
