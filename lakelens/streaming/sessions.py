@@ -105,12 +105,15 @@ def status_stream(
     """Start the live session-status job; the status table is at ``table_root``."""
     messages = distinct_stream(read_log(spark, source, MESSAGE_SCHEMA, max_files_per_trigger))
     state = S.message_state(messages, rows_are_distinct=True)
-    starts = sessions.groupBy("session_id").agg(F.max("created_at").alias("created_at"))
+    starts = sessions.select("session_id", "created_at")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(starts, "session_id", "left").select(
-            "session_id", "status", "message_count",
-            F.greatest("created_at", "last_input_at").alias("last_activity"),
+        # only the sessions changed in this micro-batch are looked up and aggregated
+        rows = (
+            batch.join(starts, "session_id", "left")
+            .groupBy("session_id", "status", "message_count", "last_input_at")
+            .agg(F.max("created_at").alias("created_at"))
+            .select("session_id", "status", "message_count", F.greatest("created_at", "last_input_at").alias("last_activity"))
         )
         append_changes(rows, batch_id, table_root)
 
