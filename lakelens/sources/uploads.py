@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -197,7 +198,8 @@ def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
             "file_name"
         ).parquet(f"{out_dir}/_quarantine")
         layouts = [r["header"] for r in parsed.select("header").distinct().collect()]
-        for header in layouts:
+
+        def load_layout(header: list[str]) -> None:
             cols = [h if h else f"column_{i + 1}" for i, h in enumerate(header)]
             good = parsed.where((F.col("header") == F.array(*[F.lit(h) for h in header])) & F.col("reason").isNull())
             wide = good.select(
@@ -205,11 +207,14 @@ def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
                 *[F.try_element_at("fields", F.lit(i + 1)).alias(c) for i, c in enumerate(cols)],
             )
             typed = _infer(wide, cols)
-            if typed is None:
-                continue
-            typed.withColumn(LOAD_COLUMN, F.lit(load)).write.mode("append").partitionBy("file_name").parquet(
-                f"{out_dir}/{header_table_name(header)}"
-            )
+            if typed is not None:
+                typed.withColumn(LOAD_COLUMN, F.lit(load)).write.mode("append").partitionBy("file_name").parquet(
+                    f"{out_dir}/{header_table_name(header)}"
+                )
+
+        # one table per layout: independent jobs over the cached parse, run side by side
+        with ThreadPoolExecutor(max_workers=max(1, min(4, len(layouts)))) as pool:
+            list(pool.map(load_layout, layouts))
         result = long_fields(parsed)
         result.write.mode("errorifexists").parquet(f"{out_dir}/_fields/{LOAD_COLUMN}={load}")
         committed = parsed.select("file_name", F.lit(load).alias(LOAD_COLUMN)).distinct()
