@@ -27,6 +27,7 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def catalog_public_page(spark: SparkSession, folder: str, offset: int = 0, limit: int = 100) -> DataFrame:
+    """One page of public entries, newest first, with the number of public entries."""
     agents = read_table(spark, folder, "agents")
     return C.listing(C.public_entries(agents), offset, limit)
 
@@ -34,12 +35,14 @@ def catalog_public_page(spark: SparkSession, folder: str, offset: int = 0, limit
 def catalog_entitled_page(
     spark: SparkSession, folder: str, client_id: str | None = None, offset: int = 0, limit: int = 100
 ) -> DataFrame:
+    """One page of the entries a client may see (public or granted), newest first, with the total."""
     agents, grants = _tables(spark, folder)
     client_id = client_id if client_id is not None else busiest_client(grants)
     return C.listing(C.visible_entries(agents, grants, client_id), offset, limit)
 
 
 def catalog_visible_count(spark: SparkSession, folder: str, client_id: str | None = None) -> DataFrame:
+    """Number of distinct entries visible to one client."""
     agents, grants = _tables(spark, folder)
     client_id = client_id if client_id is not None else busiest_client(grants)
     return C.total(C.visible_entries(agents, grants, client_id)).select(
@@ -57,34 +60,40 @@ def catalog_search_page(
     offset: int = 0,
     limit: int = 100,
 ) -> DataFrame:
+    """Visible entries matching free text, every tag and a provider: one page and the total."""
     agents, grants = _tables(spark, folder)
     client_id = client_id if client_id is not None else busiest_client(grants)
     return C.listing(C.search(agents, grants, client_id, text, tags, provider), offset, limit)
 
 
 def catalog_text_search(spark: SparkSession, folder: str, client_id: str | None = None, text: str | None = "data") -> DataFrame:
+    """Visible entries whose name, description, tags or provider contains a text."""
     agents, grants = _tables(spark, folder)
     client_id = client_id if client_id is not None else busiest_client(grants)
     return C.search(agents, grants, client_id, text=text).select("id", "name")
 
 
 def catalog_tag_filter(spark: SparkSession, folder: str, tags: list[str] = ["etl", "quality"]) -> DataFrame:
+    """Entries whose tag text contains every requested tag."""
     agents = read_table(spark, folder, "agents")
     return agents.where(C.matches_tags(tags)).select("id", "tags")
 
 
 def catalog_provider_filter(spark: SparkSession, folder: str, provider: str = "labs") -> DataFrame:
+    """Entries whose provider contains a text (ASCII case folded, SQL wildcards)."""
     agents = read_table(spark, folder, "agents")
     return agents.where(C.matches_provider(provider)).select("id", "provider_organization")
 
 
 def catalog_tags_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entry's comma-joined tags as a list, with the list length."""
     agents = read_table(spark, folder, "agents")
     tag_list = C.split_tags(F.col("tags"))
     return agents.select("id", tag_list.alias("tag_list"), F.size(tag_list).cast("int").alias("tag_count"))
 
 
 def catalog_page_envelope(spark: SparkSession, folder: str, offset: int = 0, limit: int = 100) -> DataFrame:
+    """The public listing page as one record: entries, total count, offset and limit."""
     agents = read_table(spark, folder, "agents")
     return C.envelope(C.public_entries(agents), offset, limit)
 
@@ -96,12 +105,14 @@ def catalog_keyset_page(
     cursor: tuple | None = None,
     limit: int = 100,
 ) -> DataFrame:
+    """The entries visible to a client after a (added_at, id) cursor, one page at a time."""
     agents, grants = _tables(spark, folder)
     client_id = client_id if client_id is not None else busiest_client(grants)
     return C.keyset_page(C.visible_entries(agents, grants, client_id), cursor, limit)
 
 
 def client_visible_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every registered client: public, granted-only and visible entry counts."""
     agents, grants = _tables(spark, folder)
     return C.client_visible_counts(read_table(spark, folder, "api_clients"), agents, grants)
 

@@ -25,46 +25,57 @@ def profile_columns(spark: SparkSession, folder: str, table: str = "candidates")
 
 
 def column_logical_types(spark: SparkSession, folder: str, table: str = "messages") -> DataFrame:
+    """The declared type of every column."""
     return P.logical_types(read_table(spark, folder, table))
 
 
 def column_null_stats(spark: SparkSession, folder: str, table: str = "candidates") -> DataFrame:
+    """Nulls (and NaN) per column, their share of rows and a nullable flag."""
     return P.null_stats(read_table(spark, folder, table))
 
 
 def column_distinct_stats(spark: SparkSession, folder: str, table: str = "candidates") -> DataFrame:
+    """Exact distinct non-null values per column and their share of all rows."""
     return P.distinct_stats(read_table(spark, folder, table))
 
 
 def column_distinct_approx(spark: SparkSession, folder: str, table: str = "messages") -> DataFrame:
+    """Approximate distinct non-null values per column (HyperLogLog)."""
     return P.distinct_approx(read_table(spark, folder, table))
 
 
 def column_numeric_stats(spark: SparkSession, folder: str, table: str = "job_postings") -> DataFrame:
+    """Minimum, maximum, mean and sample standard deviation of numeric columns."""
     return P.numeric_stats(read_table(spark, folder, table))
 
 
 def column_top_values(spark: SparkSession, folder: str, table: str = "job_postings") -> DataFrame:
+    """The ten most frequent values of columns with at most 20 distinct values."""
     return P.top_values(read_table(spark, folder, table))
 
 
 def column_bounded_values(spark: SparkSession, folder: str, table: str = "job_postings") -> DataFrame:
+    """For columns with at most 20 distinct values: all values sorted, null last."""
     return P.bounded_values(read_table(spark, folder, table))
 
 
 def column_special_chars(spark: SparkSession, folder: str, table: str = "candidates") -> DataFrame:
+    """Rows of each text column holding a character other than letters, digits, '_' or space."""
     return P.special_chars(read_table(spark, folder, table))
 
 
 def column_date_format(spark: SparkSession, folder: str, table: str = "raw_employers") -> DataFrame:
+    """For date-like columns: values tested and the first of six formats all values fit."""
     return P.date_formats(read_table(spark, folder, table))
 
 
 def column_sample_values(spark: SparkSession, folder: str, table: str = "candidates", n: int = 100) -> DataFrame:
+    """The first 100 non-null values of every column under the full-row order, as text."""
     return P.sample_values(read_table(spark, folder, table), n)
 
 
 def capped_row_sample(spark: SparkSession, folder: str, table: str = "candidates", n: int = 10_000) -> DataFrame:
+    """The first n rows (default 10 000) of a table under the full-row order."""
     return P.sample_rows(read_table(spark, folder, table), n)
 
 
@@ -84,6 +95,7 @@ def table_row_column_count(
 
 
 def table_size_estimate(spark: SparkSession, folder: str, tables: list[str] = PROFILED_TABLES) -> DataFrame:
+    """Bytes of all values and the size in MiB of each table."""
     parts = [
         P.size_estimate(read_table(spark, folder, name)).select(F.lit(name).alias("table_name"), "*")
         for name in tables
@@ -92,6 +104,7 @@ def table_size_estimate(spark: SparkSession, folder: str, tables: list[str] = PR
 
 
 def table_quality_score(spark: SparkSession, folder: str, tables: list[str] = PROFILED_TABLES) -> DataFrame:
+    """Quality score 0-100 of each table from null and distinct percentages."""
     parts = [
         P.quality_score(read_table(spark, folder, name)).select(F.lit(name).alias("table_name"), "data_quality_score")
         for name in tables
@@ -134,18 +147,22 @@ def _scanned(spark: SparkSession, folder: str, tables: list[str]) -> list[tuple[
 
 
 def sensitive_by_name(spark: SparkSession, folder: str, tables: list[str] = SCANNED_TABLES) -> DataFrame:
+    """Columns whose names suggest personal or health data."""
     return _union([S.sensitive_by_name(df, name) for name, df in _scanned(spark, folder, tables)])
 
 
 def sensitive_value_matches(spark: SparkSession, folder: str, tables: list[str] = SCANNED_TABLES) -> DataFrame:
+    """Rows of every column matching each of six personal-data patterns."""
     return _union([S.sensitive_matches(df, name) for name, df in _scanned(spark, folder, tables)])
 
 
 def sensitive_columns(spark: SparkSession, folder: str, tables: list[str] = SCANNED_TABLES) -> DataFrame:
+    """Columns that may hold personal or health data, by name or by any value."""
     return _union([S.sensitive_columns(df, name) for name, df in _scanned(spark, folder, tables)])
 
 
 def message_log_sensitive_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: messages scanned, messages with personal data, patterns found."""
     return S.message_sensitive_scan(read_table(spark, folder, "messages"))
 
 

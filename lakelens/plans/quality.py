@@ -56,29 +56,35 @@ def _load(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
 
 
 def dq_rowcount(spark: SparkSession, folder: str, tables: list[str] = REGISTRY_TABLES + SESSION_TABLES + RECRUITING_TABLES) -> DataFrame:
+    """Row count of each table."""
     return _union([Q.row_count(read_table(spark, folder, n), n) for n in tables])
 
 
 def dq_nulls(spark: SparkSession, folder: str, table: str = "candidates", column: str = "email") -> DataFrame:
+    """Rows and null rows of one column."""
     return Q.null_count(read_table(spark, folder, table), table, column)
 
 
 def check_unique_keys(spark: SparkSession, folder: str, keys=UNIQUE_KEYS) -> DataFrame:
+    """Key values held by two or more rows, for every declared unique key."""
     tables = _load(spark, folder, {t for t, _ in keys})
     return _union([Q.duplicate_keys(tables[t], t, k) for t, k in keys])
 
 
 def check_not_null(spark: SparkSession, folder: str, rules=NOT_NULL) -> DataFrame:
+    """Rows breaking each declared not-null rule."""
     tables = _load(spark, folder, {t for t, _ in rules})
     return _union([Q.not_null_violations(tables[t], t, cols) for t, cols in rules])
 
 
 def check_foreign_keys(spark: SparkSession, folder: str, references=FOREIGN_KEYS) -> DataFrame:
+    """Referencing values with no referenced row, with the rows holding them."""
     tables = _load(spark, folder, {t for r in references for t in (r[0], r[2])})
     return _union([Q.orphan_values(tables[c], c, cc, tables[p], pc) for c, cc, p, pc in references])
 
 
 def check_accepted_values(spark: SparkSession, folder: str, rules=ACCEPTED) -> DataFrame:
+    """Values outside the allowed sets of enumerated columns."""
     tables = _load(spark, folder, {t for t, _, _ in rules})
     return _union([Q.rejected_values(tables[t], t, c, allowed) for t, c, allowed in rules])
 

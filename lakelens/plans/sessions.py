@@ -13,46 +13,57 @@ def _captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_latest_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: the latest capture of each single-valued section."""
     return S.latest_sections(_captures(spark, folder))
 
 
 def session_section_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: the items of each list section in capture order, with names."""
     return S.section_lists(_captures(spark, folder))
 
 
 def session_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of captures per session and section."""
     return S.running_totals(_captures(spark, folder))
 
 
 def session_completion_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: whether each required section was captured."""
     return S.completion_flags(_captures(spark, folder))
 
 
 def session_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: completion percentage, completed and remaining sections."""
     return S.completion(_captures(spark, folder))
 
 
 def session_context_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: project line, names and types per section, NFR coverage."""
     return S.context_summary(_captures(spark, folder))
 
 
 def session_item_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: captures of each list section."""
     return S.item_counts(_captures(spark, folder))
 
 
 def session_context_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversation notes with the running number of notes of the session."""
     return S.context_notes(_captures(spark, folder))
 
 
 def session_cross_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cross-section validation judged on what its session held before it."""
     return S.cross_checks(_captures(spark, folder))
 
 
 def session_message_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: the distinct messages in order."""
     return S.message_history(read_table(spark, folder, "messages"))
 
 
 def session_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Status, message count, last activity and completion of every session."""
     return S.session_status(
         read_table(spark, folder, "sessions"), read_table(spark, folder, "messages"), _captures(spark, folder)
     )

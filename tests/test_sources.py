@@ -94,3 +94,12 @@ def test_json_records_and_mongo_options(spark, scratch):
     assert sorted(tuple(r) for r in df.select("a", "b").collect()) == [(1, "x"), (2, None)]
     opts = R.mongo_options("mongodb://db", "hr", "people")
     assert opts["database"] == "hr" and opts["collection"] == "people" and int(opts["sampleSize"]) > 1000
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from lakelens.__main__ import jobs, main
+
+    assert {"profile_columns", "session_status", "catalog_search_page"} <= set(jobs())
+    out = os.path.join(scratch, "top")
+    assert main(["run", "column_top_values", sf001, "--param", "table=job_postings", "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
