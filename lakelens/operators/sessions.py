@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelens.functions.rows import distinct_rows, row_digest
-from lakelens.functions.scan import asof_last, running_count
+from lakelens.functions.scan import BUCKET_WIDTH, asof_last, running_count
 
 REQUIRED_SECTIONS = [
     "business_opportunity", "data_sources", "data_targets", "nfrs",
@@ -94,11 +94,14 @@ def section_lists(captures: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(captures: DataFrame) -> DataFrame:
-    """Per capture of a counted section: number of captures of that session and section so far."""
+def running_totals(captures: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
+    """Per capture of a counted section: number of captures of that session and section so far.
+
+    ``width`` is the seq range each window task covers (see :mod:`lakelens.functions.scan`).
+    """
     caps = distinct_captures(captures).where(F.col("section").isin(COUNTED_SECTIONS))
     return running_count(
-        caps.select("session_id", "seq", "section"), ["session_id", "section"], "seq", "running_total"
+        caps.select("session_id", "seq", "section"), ["session_id", "section"], "seq", "running_total", width
     ).select("session_id", "seq", "section", "running_total")
 
 
@@ -186,10 +189,10 @@ def context_summary(captures: DataFrame) -> DataFrame:
     )
 
 
-def context_notes(captures: DataFrame) -> DataFrame:
+def context_notes(captures: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
     """Conversation notes with the running number of notes of the session."""
     notes = distinct_captures(captures).where(_in("conversation_context"))
-    counted = running_count(notes, ["session_id"], "seq", "total_notes")
+    counted = running_count(notes, ["session_id"], "seq", "total_notes", width)
     return counted.select(
         "session_id", "seq",
         F.col("fields")["message"].alias("message"),
@@ -198,7 +201,7 @@ def context_notes(captures: DataFrame) -> DataFrame:
     )
 
 
-def cross_checks(captures: DataFrame) -> DataFrame:
+def cross_checks(captures: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
     """Each cross-section validation, judged on what the session held before it.
 
     "Held before" is answered per session by the first seq of each section
@@ -208,7 +211,7 @@ def cross_checks(captures: DataFrame) -> DataFrame:
     checks = caps.where(_in("cross_validations")).select(
         "session_id", "seq", F.col("fields")["validation_type"].alias("validation_type")
     )
-    checks = running_count(checks, ["session_id"], "seq", "total_validations")
+    checks = running_count(checks, ["session_id"], "seq", "total_validations", width)
     firsts = caps.groupBy("session_id").agg(
         *[
             F.min(F.when(_in(s), F.col("seq"))).alias(f"_first_{s}")
@@ -226,7 +229,7 @@ def cross_checks(captures: DataFrame) -> DataFrame:
     )
     check_rows = checks.select("session_id", "seq", F.lit(None).cast("boolean").alias("_perf"), F.lit(True).alias("_is_check"))
     asof = (
-        asof_last(nfr_rows.unionByName(check_rows), ["session_id"], "seq", "_perf", "_perf_before")
+        asof_last(nfr_rows.unionByName(check_rows), ["session_id"], "seq", "_perf", "_perf_before", width)
         .where("_is_check")
         .select("session_id", "seq", "_perf_before")
     )

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lakelens.functions.scan import asof_last, running_count
@@ -102,3 +104,16 @@ def test_two_level_scans_equal_plain_windows(spark):
     asof = asof_last(df, ["k"], "o", "v", "p", width=16)
     plain = df.withColumn("p", F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     assert sorted(map(tuple, asof.select("k", "o", "p").collect())) == sorted(map(tuple, plain.select("k", "o", "p").collect()))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_narrow_seq_ranges_give_the_same_results(spark, data_root, folder_name):
+    import os
+
+    from lakelens.workspace import read_table
+
+    caps = read_table(spark, os.path.join(data_root, folder_name), "captures")
+    for fn in (S.running_totals, S.context_notes, S.cross_checks):
+        wide = sorted(map(tuple, fn(caps).collect()), key=repr)
+        narrow = sorted(map(tuple, fn(caps, width=8).collect()), key=repr)
+        assert wide == narrow, fn.__name__
