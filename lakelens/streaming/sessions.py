@@ -14,7 +14,8 @@ All three jobs use Structured Streaming's own state and checkpoints:
 * the message history sink is Spark's exactly-once parquet file sink.
 
 Without a watermark the de-duplication state grows with the number of
-distinct rows; use the RocksDB state store provider at scale.
+distinct rows (exact whatever the delay of a copy); pass ``watermark`` to
+bound it, and use the RocksDB state store provider at scale.
 """
 
 from __future__ import annotations
@@ -56,8 +57,18 @@ def read_log(spark: SparkSession, source: str, schema: T.StructType, max_files_p
     return reader.parquet(source)
 
 
-def distinct_stream(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("_row", row_digest(stream)).dropDuplicates(["_row"]).drop("_row")
+def distinct_stream(stream: DataFrame, time_column: str | None = None, watermark: str | None = None) -> DataFrame:
+    """Exact copies dropped, also across micro-batches and restarts.
+
+    Without ``watermark`` every distinct row's digest stays in the state for
+    good (exact whatever the delay). With ``watermark`` (e.g. ``"7 days"`` on
+    ``time_column``) the state keeps digests only that long: copies arriving
+    later than that after the original are no longer recognised.
+    """
+    keyed = stream.withColumn("_row", row_digest(stream))
+    if watermark:
+        return keyed.withWatermark(time_column, watermark).dropDuplicatesWithinWatermark(["_row"]).drop("_row")
+    return keyed.dropDuplicates(["_row"]).drop("_row")
 
 
 BATCH_COLUMN = "_batch"
@@ -101,9 +112,13 @@ def status_stream(
     checkpoint: str,
     trigger: str = "availableNow",
     max_files_per_trigger: int | None = None,
+    watermark: str | None = None,
 ) -> StreamingQuery:
-    """Start the live session-status job; the status table is at ``table_root``."""
-    messages = distinct_stream(read_log(spark, source, MESSAGE_SCHEMA, max_files_per_trigger))
+    """Start the live session-status job; the status table is at ``table_root``.
+
+    ``watermark`` bounds the de-duplication state (see :func:`distinct_stream`).
+    """
+    messages = distinct_stream(read_log(spark, source, MESSAGE_SCHEMA, max_files_per_trigger), "sent_at", watermark)
     state = S.message_state(messages, rows_are_distinct=True)
     starts = sessions.select("session_id", "created_at")
 
@@ -145,9 +160,10 @@ def history_stream(
     checkpoint: str,
     trigger: str = "availableNow",
     max_files_per_trigger: int | None = None,
+    watermark: str | None = None,
 ) -> StreamingQuery:
     """Start appending distinct messages to the history table at ``table_path`` (exactly once)."""
-    messages = distinct_stream(read_log(spark, source, MESSAGE_SCHEMA, max_files_per_trigger))
+    messages = distinct_stream(read_log(spark, source, MESSAGE_SCHEMA, max_files_per_trigger), "sent_at", watermark)
     return _run(messages.writeStream.outputMode("append").format("parquet").option("path", table_path), checkpoint, trigger)
 
 

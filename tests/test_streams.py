@@ -86,3 +86,18 @@ def test_compaction_keeps_the_current_rows(spark, scratch):
     assert L.compact_state_table(spark, root, new_root) == 2
     got = sorted(map(tuple, L.read_state_table(spark, new_root).collect()))
     assert got == sorted(map(tuple, L.read_state_table(spark, root).collect())) == [("s1", 2), ("s2", 1)]
+
+
+def test_watermarked_dedup_with_a_long_delay_equals_exact(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    messages = read_table(spark, folder, "messages")
+    sessions = read_table(spark, folder, "sessions")
+    split_into_files(messages, os.path.join(scratch, "parts"))
+    src = os.path.join(scratch, "source")
+    stage(os.path.join(scratch, "parts"), src, ["part0", "part1", "part2", "part3"])
+    table, cp = os.path.join(scratch, "status"), os.path.join(scratch, "cp")
+    L.status_stream(spark, src, sessions, table, cp, max_files_per_trigger=1, watermark="3650 days").awaitTermination()
+    got = L.read_state_table(spark, table)
+    expected = S.session_status(sessions, messages).join(messages.select("session_id").distinct(), "session_id")
+    cols = ["session_id", "status", "message_count", "last_activity"]
+    assert_same_rows(got.select(cols).collect(), expected.select(cols).collect(), cols)
