@@ -89,10 +89,6 @@ def sensitive_columns(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def message_sensitive_scan(messages: DataFrame) -> DataFrame:
     """Per session: messages scanned, messages with personal data, and the patterns found.
 

@@ -31,10 +31,6 @@ def _all_not_null(keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [col(k).isNotNull() for k in keys])
 
 
-def _any_null(keys: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [col(k).isNull() for k in keys])
-
-
 class InsertConflict(Exception):
     """A strict insert found keys that are null, repeated or already present."""
 

@@ -56,6 +56,8 @@ def test_tags_split_keeps_parts(spark):
     got = {r["id"]: r["t"] for r in rows}
     assert got["a1"] == ["etl", "Quality"] and got["a2"] == [] and got["a3"] == []
     assert got["a4"] == [" netlist ", "q"]
+    back = agents(spark).select("id", "tags", C.join_tags(C.split_tags(F.col("tags"))).alias("j")).collect()
+    assert all(r["j"] == (r["tags"] or "") for r in back)
 
 
 def test_listing_order_positions_and_total(spark):
