@@ -38,6 +38,7 @@ def row_digest(df: DataFrame) -> Column:
 
     Equal rows have equal digests; 32 bytes stand in for the row wherever
     only its identity is needed (exact-duplicate counting, stream state).
+    Timestamps count to the microsecond.
     """
     parts = []
     for f in df.schema.fields:
@@ -45,7 +46,8 @@ def row_digest(df: DataFrame) -> Column:
         if isinstance(f.dataType, T.MapType):
             c = F.array_sort(F.map_entries(c))
         parts.append(c.alias(f.name))
-    return F.sha2(F.to_json(F.struct(*parts)), 256)
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*parts), exact), 256)
 
 
 def dense_sequence(df: DataFrame, order: list[Column], start: Column | int, name: str = "seq_no") -> DataFrame:

@@ -100,6 +100,16 @@ def null_stats(df: DataFrame) -> DataFrame:
     )
 
 
+def _identity(name: str, dtype: T.DataType) -> Column:
+    """Stands for a value when distinct ones are counted: texts and maps by a 32-byte digest, so they aren't shuffled."""
+    value = comparable(col(name), dtype)
+    if isinstance(dtype, T.StringType):
+        return F.unhex(F.sha2(value, 256))
+    if isinstance(dtype, T.MapType):
+        return F.when(col(name).isNotNull(), F.unhex(F.sha2(F.to_json(value, {"ignoreNullFields": "false"}), 256)))
+    return value
+
+
 def distinct_stats(df: DataFrame) -> DataFrame:
     """Exact distinct non-null values per column and their percentage of all rows.
 
@@ -107,7 +117,7 @@ def distinct_stats(df: DataFrame) -> DataFrame:
     """
     fields = _fields(df)
     aggs = [F.count(F.lit(1)).alias("rows")] + [
-        F.count_distinct(comparable(col(n), t)).alias(f"d{i}") for i, (n, t) in enumerate(fields)
+        F.count_distinct(_identity(n, t)).alias(f"d{i}") for i, (n, t) in enumerate(fields)
     ]
     wide = df.agg(*aggs)
     rows = [
@@ -554,7 +564,7 @@ def _group_statistics(df: DataFrame, approx_distinct: bool = False, ordinal_offs
         distinct: list[Column] = []
         aggs += [F.approx_count_distinct(comparable(col(n), t), 0.02).alias(f"d{i}") for i, (n, t) in enumerate(fields)]
     else:
-        distinct = [F.count_distinct(comparable(col(n), t)).alias(f"d{i}") for i, (n, t) in enumerate(fields)]
+        distinct = [F.count_distinct(_identity(n, t)).alias(f"d{i}") for i, (n, t) in enumerate(fields)]
     for i, (n, t) in enumerate(fields):
         aggs.append(F.count_if(is_missing(col(n), t)).alias(f"n{i}"))
         aggs.append(F.coalesce(F.sum(_value_bytes(col(n), t)), F.lit(0)).cast("long").alias(f"by{i}"))

@@ -60,8 +60,7 @@ def _in(section: str) -> Column:
 
 def latest_sections(captures: DataFrame) -> DataFrame:
     """Per session and single-valued section: seq, captured_at and fields of the latest capture."""
-    caps = distinct_captures(captures).where(F.col("section").isin(SINGLE_SECTIONS))
-    latest = caps.groupBy("session_id", "section").agg(
+    latest = captures.where(F.col("section").isin(SINGLE_SECTIONS)).groupBy("session_id", "section").agg(
         F.max_by(F.struct("seq", "captured_at", "fields"), F.col("seq")).alias("l")
     )
     return latest.select("session_id", "section", "l.seq", "l.captured_at", "l.fields")
@@ -78,19 +77,19 @@ def section_lists(captures: DataFrame) -> DataFrame:
     caps = distinct_captures(captures).where(F.col("section").isin(list(LIST_SECTIONS)))
     name_key = F.element_at(F.create_map(*[F.lit(x) for kv in LIST_SECTIONS.items() for x in kv]), F.col("section"))
     name = F.when(F.map_contains_key("fields", name_key), F.element_at("fields", name_key)).otherwise(F.lit("Unnamed"))
-    # maps cannot be sorted, so items are ordered by seq through a (seq, index) pair
+    # maps cannot be sorted: items are sorted as (seq, name, entries) and each map is rebuilt in place
     agg = caps.groupBy("session_id", "section").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.array_sort(F.collect_list(F.struct(F.col("seq").alias("s"), name.alias("n")))).alias("_names"),
-        F.collect_list(F.struct(F.col("seq").alias("s"), F.col("fields").alias("f"))).alias("_items"),
+        F.array_sort(
+            F.collect_list(F.struct(F.col("seq").alias("s"), name.alias("n"), F.map_entries("fields").alias("f")))
+        ).alias("_items"),
     )
-    by_seq = F.map_from_entries(F.transform("_items", lambda x: F.struct(x["s"], x["f"])))
     return agg.select(
         "session_id",
         "section",
         "item_count",
-        F.transform("_names", lambda x: F.element_at(by_seq, x["s"])).alias("items"),
-        F.transform("_names", lambda x: x["n"]).alias("names"),
+        F.transform("_items", lambda x: F.map_from_entries(x["f"])).alias("items"),
+        F.transform("_items", lambda x: x["n"]).alias("names"),
     )
 
 
@@ -107,7 +106,7 @@ def running_totals(captures: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
 
 def completion_flags(captures: DataFrame) -> DataFrame:
     """Per session: one flag per required section, true if captured at least once."""
-    return distinct_captures(captures).groupBy("session_id").agg(
+    return captures.groupBy("session_id").agg(
         *[F.bool_or(_in(s)).alias(s) for s in REQUIRED_SECTIONS]
     )
 
@@ -258,17 +257,14 @@ def requirements_document(captures: DataFrame) -> DataFrame:
     agg = caps.groupBy("session_id").agg(
         *[_latest_fields(s).alias(s) for s in SINGLE_SECTIONS],
         *[
-            F.collect_list(F.when(_in(s), F.struct(F.col("seq").alias("s"), F.col("fields").alias("f")))).alias(f"_{s}")
+            F.collect_list(F.when(_in(s), F.struct(F.col("seq").alias("s"), F.map_entries("fields").alias("f")))).alias(f"_{s}")
             for s in LIST_SECTIONS
         ],
         *[F.bool_or(_in(s)).alias(f"_flag_{s}") for s in REQUIRED_SECTIONS],
     )
 
     def ordered_maps(s: str) -> Column:
-        items = F.col(f"_{s}")
-        by_seq = F.map_from_entries(F.transform(items, lambda x: F.struct(x["s"], x["f"])))
-        seqs = F.array_sort(F.transform(items, lambda x: x["s"]))
-        return F.transform(seqs, lambda q: F.element_at(by_seq, q))
+        return F.transform(F.array_sort(f"_{s}"), lambda x: F.map_from_entries(x["f"]))
 
     done = sum(F.col(f"_flag_{s}").cast("int") for s in REQUIRED_SECTIONS)
     return agg.select(

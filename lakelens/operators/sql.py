@@ -28,40 +28,60 @@ _REFUSED_START = re.compile(r"^\s*(CALL|EXECUTE)\b", re.IGNORECASE)
 _COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
 
 
+_LITERALS = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"", re.DOTALL)
+_CALLS_CODE = re.compile(r"`?\b(reflect|java_method|try_reflect)\b`?\s*\(", re.IGNORECASE)
+_RELATION = re.compile(r"UnresolvedRelation \[([^\]]*)\]")
+_NAMED = re.compile(r"`?(\w+)`?\s*(?:\([^()]*\)\s*)?\bAS\s*\(", re.IGNORECASE)
+
+
 class NotReadOnly(ValueError):
     """The statement would change data, settings or the catalog."""
 
 
-def plan_operators(spark: SparkSession, sql: str) -> list[str]:
-    """Names of the operators of the statement's parsed plan (the statement is not run)."""
+def parsed_plan(spark: SparkSession, sql: str) -> list[str]:
+    """The lines of the statement's parsed plan (the statement is not run)."""
     text = spark.sql("EXPLAIN EXTENDED " + sql).first()[0]
-    parsed = text.split("== Analyzed Logical Plan ==")[0].splitlines()[1:]
-    names = []
-    for line in parsed:
-        node = line.lstrip(" :+-'")
-        if node:
-            names.append(re.split(r"[\s\[(]", node, maxsplit=1)[0].lstrip("'"))
-    return names
-
-
-def check_read_only(spark: SparkSession, sql: str) -> None:
-    """Raise :class:`NotReadOnly` unless the statement only reads."""
-    if _REFUSED_START.match(_COMMENTS.sub(" ", sql)):
+    return text.split("== Analyzed Logical Plan ==")[0].splitlines()[1:]
+
+
+def plan_operators(lines: list[str]) -> list[str]:
+    """Names of the operators of a parsed plan."""
+    nodes = [line.lstrip(" :+-'") for line in lines]
+    return [re.split(r"[\s\[(]", node, maxsplit=1)[0].lstrip("'") for node in nodes if node]
+
+
+def check_read_only(spark: SparkSession, sql: str, tables: list[str] | None = None) -> None:
+    """Raise :class:`NotReadOnly` unless the statement only reads.
+
+    Functions that call Java code are refused. With ``tables``, so is every
+    relation but these and the statement's own named queries, files by path
+    included. Text literals are emptied first: what they hold is no statement.
+    """
+    bare = _COMMENTS.sub(" ", _LITERALS.sub("''", sql))
+    if _REFUSED_START.match(bare):
         raise NotReadOnly("procedure calls and dynamic statements are refused")
+    if _CALLS_CODE.search(bare):
+        raise NotReadOnly("functions that call Java code are refused")
     try:
-        ops = plan_operators(spark, sql)
+        lines = parsed_plan(spark, bare)
     except Exception as exc:  # a statement Spark cannot even explain is not run
         raise NotReadOnly(f"statement cannot be checked: {str(exc).splitlines()[0][:200]}") from exc
+    ops = plan_operators(lines)
     bad = sorted({op for op in ops if op not in READ_OPERATORS})
     if not ops or bad:
         raise NotReadOnly(f"statement uses operators that are not read-only: {bad or 'none parsed'}")
+    if tables is not None:
+        known = {name.lower() for name in [*tables, *_NAMED.findall(bare)]}
+        other = sorted({name for name in _RELATION.findall("\n".join(lines)) if name.lower() not in known})
+        if other:
+            raise NotReadOnly(f"statement reads other relations than the registered tables: {other}")
 
 
 def run_readonly_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Register the tables as temporary views and run the statement if it only reads."""
+    """Register the tables as temporary views and run the statement if it only reads them."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    check_read_only(spark, sql)
+    check_read_only(spark, sql, list(tables))
     return spark.sql(sql)
 
 

@@ -34,9 +34,10 @@ def _all_not_null(keys: list[str]) -> Column:
 class InsertConflict(Exception):
     """A strict insert found keys that are null, repeated or already present."""
 
-    def __init__(self, violations: list[tuple]):
-        super().__init__(f"{len(violations)} key violation(s), first: {violations[:5]}")
-        self.violations = violations
+    def __init__(self, count: int, examples: list[tuple]):
+        super().__init__(f"{count} key violation(s), for example: {examples}")
+        self.count = count
+        self.examples = examples
 
 
 def insert_violations(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -60,11 +61,16 @@ def insert_violations(current: DataFrame, batch: DataFrame, key: str) -> DataFra
     return null_keys.unionByName(repeated).unionByName(exists)
 
 
+def refuse_violations(violations: DataFrame) -> None:
+    """Raise :class:`InsertConflict` with the number of violations and a few examples, if there are any."""
+    count = violations.count()
+    if count:
+        raise InsertConflict(count, [tuple(v) for v in violations.limit(5).collect()])
+
+
 def insert_strict(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The next table (current plus batch); raises :class:`InsertConflict` on any violation."""
-    violations = insert_violations(current, batch, key).limit(1000).collect()
-    if violations:
-        raise InsertConflict([tuple(v) for v in violations])
+    refuse_violations(insert_violations(current, batch, key))
     return current.unionByName(batch.select(*current.columns))
 
 

@@ -128,15 +128,18 @@ AGENT_COLUMNS = [
 ]
 
 
-def register_entries(current: DataFrame, batch: DataFrame, table_root: str) -> DataFrame:
+def register_entries(current: DataFrame, batch: DataFrame, table_root: str, fail: bool = False) -> DataFrame:
     """Strict insert of new entries: write current plus batch as the next version, or nothing.
 
     Returns the violations (id, reason); an empty result means the batch was written.
+    With ``fail``, violations raise :class:`InsertConflict` instead.
     """
     from lakelens.operators import writes as W
     from lakelens.workspace import checkpointed, write_version
 
     violations = checkpointed(W.insert_violations(current, batch, "id"))
+    if fail:
+        W.refuse_violations(violations)
     if violations.limit(1).count() == 0:
         write_version(current.unionByName(batch.select(*current.columns)), table_root)
     return violations

@@ -13,16 +13,14 @@ EMPLOYER_ORDER = ["loaded_at", "name", "city", "industry", "website", "phone", "
 
 
 def merge_employer_loads(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """One current row per employer (latest load wins), upserted into the employers table."""
+    """One current row per employer (latest load wins, in whatever order loads arrive), kept in the employers table."""
     raw = read_table(spark, folder, "raw_employers")
-    latest = W.latest_per_key(raw, "employer_id", EMPLOYER_ORDER)
     root = table_root or f"{run_dir(spark, 'merge_employer_loads')}/employers"
     try:
-        current = read_version(spark, root)
-        merged = W.upsert(current, latest.withColumn("_o", F.lit(1)), ["employer_id"], ["_o"])
+        loads = read_version(spark, root).unionByName(raw)
     except FileNotFoundError:
-        merged = latest
-    version = write_version(merged.select(*raw.columns), root)
+        loads = raw
+    version = write_version(W.latest_per_key(loads, "employer_id", EMPLOYER_ORDER), root)
     return read_version(spark, root, version)
 
 

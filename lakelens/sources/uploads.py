@@ -5,13 +5,11 @@ its header. Everything runs as Spark SQL expressions:
 
 * the header is split at commas, a leading byte-order mark dropped, names
   trimmed and lower-cased;
-* a data line splits at commas outside double quotes. Quote state toggles at
-  every ``"``, so a line with an odd number of quotes ends inside quotes and
-  is quarantined as ``unclosed_quote``; a line with more fields than its
-  header is ``too_many_fields``;
-* a field is unquoted by a small state machine run with ``aggregate`` over
-  its characters (only for fields that hold a quote): enclosing quotes go,
-  a doubled quote inside quotes is one quote;
+* a data line splits at commas outside quotes. A quote opens quotes only as a
+  field's first character; inside, two quotes are one and one closes them. The
+  line is cut at its quotes and the pieces are put together in one pass;
+* a line that ends inside quotes is quarantined as ``unclosed_quote``, one with
+  more fields than its header as ``too_many_fields``;
 * a field equal to a null token is null; missing trailing fields are null.
 
 Lines are joined to their file's header on ``file_name``; Spark's adaptive
@@ -21,52 +19,54 @@ files otherwise.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelens.functions.patterns import CSV_NULL_TOKENS
+from lakelens.sources.readers import typed
 from lakelens.workspace import read_version, write_version
 
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 TRIM = r"^\s+|\s+$"
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def _quote_count(line: Column) -> Column:
-    return F.size(F.split(line, '"', -1)) - F.lit(1)
+def _outside(done: Column, field: Column, quoted: Column, text: Column, closed: Column) -> Column:
+    """The state after text outside quotes, which ends a field at each comma."""
+    parts = F.split(text, ",", -1)
+    more = F.size(parts) > 1
+    ended = F.concat(done, F.array(F.concat(field, parts[0])), F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0))))
+    return F.struct(
+        F.when(more, ended).otherwise(done).alias("done"),
+        F.when(more, F.element_at(parts, -1)).otherwise(F.concat(field, text)).alias("field"),
+        (quoted & ~more).alias("quoted"), F.lit(False).alias("inside"), (closed & (text == "")).alias("closed"),
+    )
 
 
-def unquote(field: Column) -> Column:
-    """Remove CSV quoting from one field: enclosing quotes dropped, ``""`` inside quotes is ``"``."""
-    # state: 0 outside quotes, 1 inside, 2 just saw a quote while inside
-    chars = F.split(field, "", -1)
-    init = F.struct(F.lit(0).alias("s"), F.lit("").alias("out"))
+def split_line(line: Column) -> Column:
+    """Struct of a line's fields without their quoting (``done``) and whether it ends ``inside`` quotes."""
+    pieces = F.split(line, '"', -1)
+    none = F.array().cast("array<string>")
+    start = _outside(none, F.lit(""), F.lit(False), pieces[0], F.lit(False))
 
-    def step(acc: Column, ch: Column) -> Column:
-        s = acc["s"]
-        out = acc["out"]
-        is_q = ch == F.lit('"')
-        new_s = (
-            F.when((s == 0) & is_q, F.lit(1))
-            .when((s == 0), F.lit(0))
-            .when((s == 1) & is_q, F.lit(2))
-            .when(s == 1, F.lit(1))
-            .when(is_q, F.lit(1))
-            .otherwise(F.lit(0))
+    def after_quote(state: Column, text: Column) -> Column:
+        doubled = ~state["inside"] & state["closed"]
+        opens = ~state["inside"] & ~state["closed"] & ~state["quoted"] & (state["field"] == "")
+        field = F.when(state["inside"] | opens, state["field"]).otherwise(F.concat(state["field"], F.lit('"')))
+        within = F.struct(
+            state["done"].alias("done"), F.concat(field, text).alias("field"),
+            F.lit(True).alias("quoted"), F.lit(True).alias("inside"), F.lit(False).alias("closed"),
         )
-        emit = (
-            F.when((s == 0) & is_q, F.lit(""))
-            .when((s == 1) & is_q, F.lit(""))
-            .otherwise(ch)
+        return F.when(doubled | opens, within).otherwise(
+            _outside(state["done"], field, state["quoted"], text, state["inside"])
         )
-        return F.struct(new_s.alias("s"), F.concat(out, emit).alias("out"))
 
-    return F.when(field.contains('"'), F.aggregate(chars, init, step, lambda acc: acc["out"])).otherwise(field)
+    end = lambda s: F.struct(F.concat(s["done"], F.array(s["field"])).alias("done"), s["inside"].alias("inside"))
+    quoted = F.aggregate(F.slice(pieces, 2, F.size(pieces)), start, after_quote, end)
+    plain = F.struct(F.split(line, ",", -1).alias("done"), F.lit(False).alias("inside"))
+    return F.when(F.size(pieces) > 1, quoted).otherwise(plain)
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -89,13 +89,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     'too_many_fields').
     """
     data = lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(r"^\s*$"))
-    joined = data.join(headers(lines), "file_name")
-    unclosed = (_quote_count(F.col("line")) % 2) == 1
-    raw = F.split(F.col("line"), SPLIT_OUTSIDE_QUOTES, -1)
-    too_many = F.size(raw) > F.size(F.col("header"))
-    reason = F.when(unclosed, F.lit("unclosed_quote")).when(too_many, F.lit("too_many_fields"))
+    joined = data.join(headers(lines), "file_name").withColumn("_cut", split_line(F.col("line")))
+    too_many = F.size("_cut.done") > F.size("header")
+    reason = F.when(F.col("_cut.inside"), F.lit("unclosed_quote")).when(too_many, F.lit("too_many_fields"))
     nulls = F.array(*[F.lit(t) for t in CSV_NULL_TOKENS])
-    fields = F.transform(raw, lambda f: F.when(~F.array_contains(nulls, unquote(f)), unquote(f)))
+    fields = F.transform("_cut.done", lambda f: F.when(~F.array_contains(nulls, f), f))
     return joined.select(
         "file_name", "line_no", "line", "header",
         F.when(reason.isNull(), fields).alias("fields"),
@@ -119,41 +117,20 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def header_table_name(header: list[str]) -> str:
-    """Name of the table that holds files with this header."""
-    digest = hashlib.sha1(",".join(header).encode("utf-8")).hexdigest()[:8]
-    return f"{header[0] or 'upload'}_{digest}"
-
+def header_table_name(header: Column) -> Column:
+    """Name of the table that holds files with this header; the header's own text is no part of it."""
+    return F.concat(F.lit("table_"), F.substring(F.sha2(F.to_json(header), 256), 1, 16))
 
-def _infer(wide: DataFrame, columns: list[str]) -> DataFrame | None:
-    """Cast each text column to bigint, double or boolean when every non-null value fits.
 
-    None when there is no row to load.
-    """
-    checks = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        v = F.col(c)
-        checks += [
-            F.count(v).alias(f"n{i}"),
-            F.count(v.try_cast("bigint")).alias(f"l{i}"),
-            F.count(v.try_cast("double")).alias(f"d{i}"),
-            F.count(F.when(F.lower(v).isin("true", "false"), v)).alias(f"b{i}"),
-        ]
-    stats = wide.agg(*checks).first()
-    if not stats["_rows"]:
-        return None
-    out = []
-    for i, c in enumerate(columns):
-        n = stats[f"n{i}"]
-        if n and stats[f"l{i}"] == n:
-            out.append(F.col(c).try_cast("bigint").alias(c))
-        elif n and stats[f"d{i}"] == n:
-            out.append(F.col(c).try_cast("double").alias(c))
-        elif n and stats[f"b{i}"] == n:
-            out.append((F.lower(F.col(c)) == "true").alias(c))
-        else:
-            out.append(F.col(c))
-    return wide.select("file_name", "line_no", *out)
+def column_names(header: list[str]) -> list[str]:
+    """Usable names for a header's columns: none empty, none twice."""
+    names: list[str] = []
+    for i, name in enumerate(header, 1):
+        name = name or f"column_{i}"
+        while name in names:
+            name = f"{name}_{i}"
+        names.append(name)
+    return names
 
 
 LOAD_COLUMN = "_load"
@@ -167,60 +144,60 @@ def loaded_files(spark, out_dir: str) -> DataFrame | None:
         return None
 
 
-def read_loaded(spark, out_dir: str, table: str) -> DataFrame:
-    """Rows of a loaded table (or of the quarantine) that belong to committed loads only."""
-    manifest = loaded_files(spark, out_dir)
-    rows = spark.read.parquet(f"{out_dir}/{table}")
+def _committed(spark, out_dir: str) -> DataFrame:
+    """Parsed lines of committed loads."""
+    rows, manifest = spark.read.parquet(f"{out_dir}/lines"), loaded_files(spark, out_dir)
     if manifest is None:
-        return rows.limit(0).drop(LOAD_COLUMN)
-    return rows.join(F.broadcast(manifest), ["file_name", LOAD_COLUMN], "left_semi").drop(LOAD_COLUMN)
+        return rows.limit(0)
+    return rows.join(manifest, ["file_name", LOAD_COLUMN], "left_semi")
+
+
+def loaded_tables(spark, out_dir: str) -> DataFrame:
+    """(table_name, header) of every loaded table."""
+    return _committed(spark, out_dir).where(F.col("reason").isNull()).select("table_name", "header").distinct()
+
+
+def read_loaded(spark, out_dir: str, table: str) -> DataFrame:
+    """The rows of a loaded table, typed by the values of all its loads."""
+    rows = _committed(spark, out_dir).where((F.col("table_name") == table) & F.col("reason").isNull())
+    header = rows.select("header").first()
+    if header is None:
+        return rows.select("file_name", "line_no")
+    names = column_names(header[0])
+    fields = rows.select(
+        F.struct("file_name", "line_no").alias("_from"),
+        *[F.try_element_at("fields", F.lit(i)).alias(f"c{i}") for i in range(1, len(names) + 1)],
+    )
+    columns = typed(fields.drop("_from")).schema
+    values = [F.col(f"c{i}").try_cast(f.dataType).alias(n) for i, (n, f) in enumerate(zip(names, columns, strict=True), 1)]
+    return fields.select(F.col("_from.file_name").alias("_file_name"), F.col("_from.line_no").alias("_line_no"), *values)
+
+
+def read_quarantine(spark, out_dir: str) -> DataFrame:
+    """The bad lines of all loads, with their reason."""
+    return rejected_lines(_committed(spark, out_dir))
 
 
 def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Load good lines into one typed table per distinct header and quarantine bad lines.
-
-    Every row written carries this run's load id and is appended, partitioned
-    by ``file_name``; nothing written before is replaced. The
-    ``_loaded_files`` manifest gets a new version listing (file, load) once
-    all tables are written, and readers (:func:`read_loaded`) keep only rows
-    of committed loads, so a run stopped half-way leaves nothing visible and
-    a rerun loads each file once. Files already in the manifest are skipped.
-    Returns the long form of the good lines of this run.
+    """Load good lines into one table per distinct header and quarantine bad lines.
+
+    All lines are parsed and written once, with a folder for each header's
+    table. Values stay text; :func:`read_loaded` types them over all loads, so a
+    later file with other values can't break a table. Every row carries this
+    run's load id. The ``_loaded_files`` manifest gets a new version listing
+    (file, load) at the end, and readers keep only rows of committed loads: a
+    run stopped half-way leaves nothing visible and a rerun loads each file
+    once. Files already in the manifest are skipped. Returns the long form of
+    the good lines of this run.
     """
     spark = lines.sparkSession
     load = uuid.uuid4().hex
     manifest = loaded_files(spark, out_dir)
     if manifest is not None:
         lines = lines.join(manifest.select("file_name"), "file_name", "left_anti")
-    parsed = parse_lines(lines).withColumn(LOAD_COLUMN, F.lit(load)).persist()
-    try:
-        rejected_lines(parsed).withColumn(LOAD_COLUMN, F.lit(load)).write.mode("append").partitionBy(
-            "file_name"
-        ).parquet(f"{out_dir}/_quarantine")
-        layouts = [r["header"] for r in parsed.select("header").distinct().collect()]
-
-        def load_layout(header: list[str]) -> None:
-            cols = [h if h else f"column_{i + 1}" for i, h in enumerate(header)]
-            good = parsed.where((F.col("header") == F.array(*[F.lit(h) for h in header])) & F.col("reason").isNull())
-            wide = good.select(
-                "file_name", "line_no",
-                *[F.try_element_at("fields", F.lit(i + 1)).alias(c) for i, c in enumerate(cols)],
-            )
-            typed = _infer(wide, cols)
-            if typed is not None:
-                typed.withColumn(LOAD_COLUMN, F.lit(load)).write.mode("append").partitionBy("file_name").parquet(
-                    f"{out_dir}/{header_table_name(header)}"
-                )
-
-        # one table per layout: independent jobs over the cached parse, run side by side
-        with ThreadPoolExecutor(max_workers=max(1, min(4, len(layouts)))) as pool:
-            list(pool.map(load_layout, layouts))
-        result = long_fields(parsed)
-        result.write.mode("errorifexists").parquet(f"{out_dir}/_fields/{LOAD_COLUMN}={load}")
-        committed = parsed.select("file_name", F.lit(load).alias(LOAD_COLUMN)).distinct()
-        if manifest is not None:
-            committed = committed.unionByName(manifest)
-        write_version(committed, f"{out_dir}/_loaded_files")
-    finally:
-        parsed.unpersist()
-    return spark.read.schema(result.schema).parquet(f"{out_dir}/_fields/{LOAD_COLUMN}={load}")
+    parsed = parse_lines(lines).withColumns({LOAD_COLUMN: F.lit(load), "table_name": header_table_name(F.col("header"))})
+    schema = parsed.schema
+    parsed.write.mode("append").partitionBy("table_name").parquet(f"{out_dir}/lines")
+    committed = lines.select("file_name", F.lit(load).alias(LOAD_COLUMN)).distinct()
+    write_version(committed.unionByName(manifest) if manifest is not None else committed, f"{out_dir}/_loaded_files")
+    return long_fields(spark.read.schema(schema).parquet(f"{out_dir}/lines").where(F.col(LOAD_COLUMN) == load))

@@ -12,8 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,7 +29,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="lakelens-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
@@ -51,41 +48,36 @@ def checkpointed(df: DataFrame) -> DataFrame:
 VERSION_COLUMN = "_version"
 
 
-def latest_version(spark: SparkSession, root: str, fmt: str = "parquet") -> int | None:
-    """Highest version written under ``root``, or None if nothing is there yet."""
-    try:
-        row = spark.read.format(fmt).load(root).select(VERSION_COLUMN).agg(F.max(VERSION_COLUMN)).first()
-    except Exception as exc:  # no table written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return row[0]
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest version completely written under ``root``, or None if there is none."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(hadoop.Path(f"{root}/{VERSION_COLUMN}=*/_SUCCESS")) if files.exists(path) else []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in done), default=None)
 
 
 def read_version(
     spark: SparkSession, root: str, version: int | None = None, fmt: str = "parquet", schema=None
 ) -> DataFrame:
-    """One version of a versioned table (the latest by default), without the version column."""
+    """One version of a versioned table (the latest by default)."""
     if version is None:
-        version = latest_version(spark, root, fmt)
+        version = latest_version(spark, root)
         if version is None:
             raise FileNotFoundError(f"no version written under {root}")
     reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(VERSION_COLUMN, T.IntegerType())]))
-    return reader.load(root).where(F.col(VERSION_COLUMN) == version).drop(VERSION_COLUMN)
+    return (reader.schema(schema) if schema is not None else reader).load(f"{root}/{VERSION_COLUMN}={version}")
 
 
 def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> int:
-    """Append ``df`` as the next version of the table at ``root`` and return its number.
+    """Write ``df`` as the next version of the table at ``root`` and return its number.
 
-    Versions are partitions of one table; a new version is a new partition,
-    so nothing already written is replaced or removed.
+    Every version has a folder of its own, so nothing already written is
+    replaced or removed, and a table without rows keeps its schema.
     """
-    spark = df.sparkSession
-    last = latest_version(spark, root, fmt)
+    last = latest_version(df.sparkSession, root)
     version = 0 if last is None else last + 1
-    df.withColumn(VERSION_COLUMN, F.lit(version)).write.mode("append").partitionBy(VERSION_COLUMN).format(fmt).save(root)
+    df.write.format(fmt).save(f"{root}/{VERSION_COLUMN}={version}")
     return version
 
 

@@ -103,3 +103,28 @@ def test_command_line_runs_a_job(spark, sf001, scratch):
     out = os.path.join(scratch, "top")
     assert main(["run", "column_top_values", sf001, "--param", "table=job_postings", "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_java_calls_and_file_paths_are_refused(spark):
+    tables = {"t": spark.range(3)}
+    for sql in (
+        "SELECT reflect('java.lang.System', 'getProperty', 'user.home')",
+        "SELECT `java_method`('java.lang.Math', 'abs', 1)",
+        "SELECT * FROM csv.`/etc/hosts`",
+        "SELECT * FROM t WHERE id IN (SELECT id FROM other)",
+    ):
+        with pytest.raises(NotReadOnly):
+            run_readonly_sql(spark, sql, tables)
+    assert run_readonly_sql(spark, "SELECT 'two\nDROP lines' AS a FROM t", tables).count() == 3
+
+
+def test_csv_quotes_and_overlong_records(spark, scratch):
+    path = os.path.join(scratch, "made_up.csv")
+    with open(path, "w") as f:
+        f.write('a,b\n"He said ""hi, you"" ok",12D\nx,3\n1,2,3\nshort\n')
+    rows = R.read_csv(spark, path)
+    assert sorted(map(tuple, rows.collect()), key=repr) == [('He said "hi, you" ok', "12D"), ("short", None), ("x", "3")]
+    assert [tuple(r) for r in R.overlong_csv_rows(spark, path).collect()] == [("1", "2", "3")]
+    with open(path, "w") as f:
+        f.write('a,b\n"two\nlines",1\n')
+    assert [tuple(r) for r in R.read_csv(spark, path, multi_line=True).collect()] == [("two\nlines", 1)]

@@ -12,16 +12,17 @@ from lakelens.sources import uploads as U
 
 def parse_line(line):
     """Reference parser: returns (fields, reason)."""
-    fields, cur, state = [], [], 0  # 0 outside, 1 inside, 2 quote seen inside
+    fields, cur, state, fresh = [], [], 0, True  # 0 outside, 1 inside, 2 quote seen inside; fresh: at a field's start
     for ch in line:
         if state == 0:
-            if ch == '"':
+            if ch == '"' and fresh:
                 state = 1
             elif ch == ",":
                 fields.append("".join(cur))
                 cur = []
             else:
                 cur.append(ch)
+            fresh = ch == ","
         elif state == 1:
             if ch == '"':
                 state = 2
@@ -34,7 +35,7 @@ def parse_line(line):
             elif ch == ",":
                 fields.append("".join(cur))
                 cur = []
-                state = 0
+                state, fresh = 0, True
             else:
                 cur.append(ch)
                 state = 0
@@ -101,7 +102,7 @@ def test_odd_lines_reasons(spark):
     _, bad = run(spark, ODD_ROWS)
     reasons = {(f, n): r for f, n, _, r in bad}
     assert reasons[("a.csv", 6)] == "unclosed_quote"
-    assert reasons[("a.csv", 10)] == "unclosed_quote"
+    assert reasons[("a.csv", 10)] == "too_many_fields"
     assert reasons[("a.csv", 7)] == "too_many_fields"
     assert reasons[("b.csv", 2)] == "too_many_fields"
 
@@ -113,26 +114,52 @@ def test_upload_lines_match_reference(spark, data_root, folder_name):
     assert run(spark, rows) == reference(rows)
 
 
+def test_quotes_open_only_at_a_fields_start(spark):
+    lines = [("q.csv", 1, "a,b"), ("q.csv", 2, 'x"y,z'), ("q.csv", 3, '"p""q",\'"\''), ("q.csv", 4, '"r"s"t,u'), ("q.csv", 5, 'v,"w')]
+    good, bad = run(spark, lines)
+    assert [(n, c, v) for _, n, c, v in good] == [
+        (2, "a", 'x"y'), (2, "b", "z"), (3, "a", 'p"q'), (3, "b", "'\"'"), (4, "a", 'rs"t'), (4, "b", "u"),
+    ]
+    assert bad == [("q.csv", 5, 'v,"w', "unclosed_quote")]
+
+
+def test_a_line_of_many_quotes_is_parsed(spark):
+    good, bad = run(spark, [("q.csv", 1, "a,b"), ("q.csv", 2, '"' + '""' * 5000 + '",1')])
+    assert [v for *_, v in good] == ['"' * 5000, "1"] and not bad
+
+
+def table_of(spark, folder, column):
+    return next(r["table_name"] for r in U.loaded_tables(spark, folder).collect() if column in r["header"])
+
+
 def test_ingest_writes_tables_once(spark, scratch):
     lines = spark.createDataFrame(ODD_ROWS, U.LINE_SCHEMA)
     first = U.ingest(lines, scratch).count()
     again = U.ingest(lines, scratch).count()
     assert first > 0 and again == 0
-    names = sorted(os.listdir(scratch))
-    assert "_quarantine" in names and "_loaded_files" in names
-    table = [n for n in names if n.startswith("id_")][0]
-    typed = U.read_loaded(spark, scratch, table)
-    assert dict(typed.dtypes)["id"] == "bigint"
-    assert sorted(r["line_no"] for r in typed.collect()) == [4]
-    assert U.read_loaded(spark, scratch, "_quarantine").count() == 5
+    loaded = U.read_loaded(spark, scratch, table_of(spark, scratch, "id"))
+    assert dict(loaded.dtypes)["id"] == "bigint"
+    assert [tuple(r) for r in loaded.collect()] == [("b.csv", 4, 2, "ok")]
+    assert U.read_quarantine(spark, scratch).count() == 5
+
+
+def test_awkward_headers_and_later_types_load(spark, scratch):
+    U.ingest(spark.createDataFrame([("007", 1, "salary.usd,Name,name,"), ("007", 2, "12,a,b,c")], U.LINE_SCHEMA), scratch)
+    table = table_of(spark, scratch, "salary.usd")
+    assert [tuple(r) for r in U.read_loaded(spark, scratch, table).collect()] == [("007", 2, 12, "a", "b", "c")]
+    U.ingest(spark.createDataFrame([("8", 1, "salary.usd,name,name,"), ("8", 2, "12D,a,b,c")], U.LINE_SCHEMA), scratch)
+    rows = U.read_loaded(spark, scratch, table)
+    assert rows.columns == ["_file_name", "_line_no", "salary.usd", "name", "name_3", "column_4"]
+    assert sorted(r[2] for r in rows.collect()) == ["12", "12D"]
 
 
 def test_rows_of_an_unfinished_load_stay_invisible(spark, scratch):
     lines = spark.createDataFrame(ODD_ROWS, U.LINE_SCHEMA)
     U.ingest(lines.where("file_name = 'a.csv'"), scratch)
-    table = [n for n in os.listdir(scratch) if n.startswith("name_")][0]
+    table = table_of(spark, scratch, "name")
     before = U.read_loaded(spark, scratch, table).count()
     # a load that wrote rows but never reached its manifest entry
-    rows = spark.read.parquet(os.path.join(scratch, table)).limit(1).withColumn(U.LOAD_COLUMN, F.lit("unfinished"))
-    rows.write.mode("append").partitionBy("file_name").parquet(os.path.join(scratch, table))
+    rows = spark.read.parquet(os.path.join(scratch, "lines")).where(F.col("table_name") == table)
+    again = rows.limit(1).withColumn(U.LOAD_COLUMN, F.lit("unfinished"))
+    again.write.mode("append").partitionBy("table_name").parquet(os.path.join(scratch, "lines"))
     assert U.read_loaded(spark, scratch, table).count() == before
