@@ -88,7 +88,7 @@ def grids(distance: int, groups: int) -> list[int]:
 
 
 def groups_for(rows: int, distance: int) -> int:
-    """Axis groups that keep chance meetings in a cell to about one per fingerprint; more for larger tables."""
+    """Axis groups that keep each fingerprint's chance meetings over all grids to a few; more for larger tables."""
     for groups in range(distance + 2, 2 * distance + 8):
         fixed = groups - distance
         cells = 2 ** (1.5 * SEGMENTS * fixed / groups)
@@ -100,11 +100,11 @@ def groups_for(rows: int, distance: int) -> int:
 def links(prints: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that connect all of ``prints(node, bits)`` within ``distance`` bits, through others or directly.
 
-    Distinct fingerprints only. Within each grid cell, members near its first
-    member are linked to it, which takes one pass however full the cell is. What
-    these links join needs no further comparison, so only cells that still hold
-    several components are compared pair by pair, members outside the cell's
-    largest component with all others.
+    Distinct fingerprints only. The members of a cell with two or three are
+    compared at once. In fuller cells, members near the first one are linked to
+    it, which takes one pass however full the cell is. What these links join
+    needs no further comparison, so only cells that still hold several components
+    are compared pair by pair, members outside the largest with all others.
     """
     masks = grids(distance, groups_for(prints.count(), distance))
     cells = F.transform(
@@ -112,14 +112,23 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
         lambda mask, i: F.struct(i.cast("int").alias("grid"), embedding(F.col("bits")).bitwiseAND(mask).alias("cell")),
     )
     placed = prints.select("node", "bits", F.explode(cells).alias("key")).select("node", "bits", "key.*")
-    first = placed.groupBy("grid", "cell").agg(
-        F.min(F.struct("node", "bits")).alias("first"), F.count(F.lit(1)).alias("members")
-    )
-    shared = checkpointed(placed.join(first.where("members > 1").drop("members"), ["grid", "cell"]))
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("first.bits"))) <= distance
+    apart = lambda x, y: F.bit_count(x.bitwiseXOR(y))
+    member = F.struct("node", "bits")
+    # most full cells hold two or three members that met by chance: those are settled here, the
+    # third being what is left of all members' exclusive or without the first and the last
+    third = F.struct(*[F.col(f"all_{c}").bitwiseXOR(F.col(f"first.{c}")).bitwiseXOR(F.col(f"last.{c}")).alias(c) for c in ("node", "bits")])
+    full = placed.groupBy("grid", "cell").agg(
+        F.min(member).alias("first"), F.max(member).alias("last"), F.count(F.lit(1)).alias("members"),
+        F.bit_xor("node").alias("all_node"), F.bit_xor("bits").alias("all_bits"),
+    ).where("members > 1").withColumn("middle", F.when(F.col("members") == 3, third).otherwise(F.col("first")))
+    met = F.array(*[F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in (("last", "first"), ("middle", "first"), ("last", "middle"))])
+    linked = F.filter(met, lambda p: (apart(p["x"]["bits"], p["y"]["bits"]) <= distance) & (p["x"]["node"] != p["y"]["node"]))
+    cells = checkpointed(full.select("grid", "cell", "first", "members", linked.alias("linked")).where("members > 3 OR size(linked) > 0"))
+    pairs = cells.where("members <= 3").select(F.explode("linked").alias("p")).select(F.col("p.x.node").alias("a"), F.col("p.y.node").alias("b"))
+    shared = checkpointed(placed.join(cells.where("members > 3").select("grid", "cell", "first"), ["grid", "cell"]))
+    near = (apart(F.col("bits"), F.col("first.bits")) <= distance) & (F.col("node") != F.col("first.node"))
     stars = checkpointed(
-        shared.where(near & (F.col("node") != F.col("first.node")))
-        .select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
+        pairs.unionByName(shared.where(near).select(F.col("node").alias("a"), F.col("first.node").alias("b"))).distinct()
     )
 
     known = components(stars)
@@ -130,11 +139,11 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     )
     open_cells = checkpointed(labelled.join(mixed.where("parts > 1").drop("parts"), ["grid", "cell"]))
     rest, all_ = open_cells.where("component != main").alias("x"), open_cells.alias("y")
-    apart = lambda form: F.bit_count(form(F.col("x.bits")).bitwiseXOR(form(F.col("y.bits")))) <= distance
+    close = lambda form: F.bit_count(form(F.col("x.bits")).bitwiseXOR(form(F.col("y.bits")))) <= distance
     exact = rest.join(
         all_,
         (F.col("x.grid") == F.col("y.grid")) & (F.col("x.cell") == F.col("y.cell"))
-        & (F.col("x.component") != F.col("y.component")) & apart(embedding) & apart(lambda b: b),
+        & (F.col("x.component") != F.col("y.component")) & close(embedding) & close(lambda b: b),
     ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     return stars.unionByName(exact)
 
