@@ -112,7 +112,10 @@ def find_benchmark_items(
     cut = lambda all_: F.flatten(F.transform("begun", lambda s: F.transform(s["lengths"], lambda n: F.struct(
         s["first"].alias("first"), F.slice(all_, s["first"] + 1, n).alias("window")
     ))))
-    held = texts.join(spark.read.parquet(begun), "doc_id")
+    # the ids alone are often few enough to pick the texts without a shuffle
+    ids = run_dir(spark, "benchmark-documents")
+    spark.read.parquet(begun).select("doc_id").write.parquet(ids)
+    held = texts.join(spark.read.parquet(ids), "doc_id", "left_semi").join(spark.read.parquet(begun), "doc_id")
     opened = held.select("doc_id", F.explode(F.transform(F.array(shingles(F.col("text"))), cut)[0]).alias("w")).select("doc_id", "w.*")
     windows = checkpointed(opened.withColumn("sums", lane_sums("window"))).select(
         "doc_id", "first", "window", majority("sums", F.size("window")).alias("print")
