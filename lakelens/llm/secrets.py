@@ -10,7 +10,9 @@ made of known parts or is random.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -28,7 +30,7 @@ CONTEXT = re.compile(
     r"password|passwd|passphrase|secret|token|api.?key|access.?key|private.?key|credential|authorization|bearer|signature|\bauth\b",
     re.I | re.A,
 )
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
 NEAR = 80
 AROUND = 512
 
@@ -86,20 +88,19 @@ def find_secrets(text: str | None, least: float = 0.7) -> list[tuple[str, int, i
     """
     if not text:
         return []
-    spans = _kind_spans(text)
-    taken = [(start, end) for start, _, end in spans]
+    spans = sorted(_kind_spans(text))
+    starts, furthest = [start for start, *_ in spans], list(accumulate((end for *_, end in spans), max))
+    judged = 0  # every string is judged once, so that long texts take time in proportion
     for word in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end(), word.end() + NEAR):
-            start, end = m.span()
-            while end < len(text) and CANDIDATE.fullmatch(text, start, end + 1):  # the string may go on beyond the window
-                end += 1
-            value = text[start:end]
-            if not (re.search(r"\d", value) and re.search(r"[A-Za-z]", value)) or any(a < end and start < b for a, b in taken):
+        limit = word.end() + NEAR
+        while near := CANDIDATE.search(text, max(word.end(), judged), limit):
+            start, judged = CANDIDATE.match(text, near.start()).span()  # the string may go on beyond the limit
+            value, before = text[start:judged], bisect_left(starts, judged)
+            if not (re.search(r"\d", value) and re.search(r"[A-Za-z]", value)) or before and furthest[before - 1] > start:
                 continue
-            around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-            if novelty(value, around) >= least:
-                spans.append((start, 3, end))
-                taken.append((start, end))
+            around = text[max(0, start - AROUND) : start] + text[judged : judged + AROUND]
+            if novelty(value, around.replace(value, "")) >= least:  # a key that stands there twice is no less a secret
+                spans.append((start, 3, judged))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 
