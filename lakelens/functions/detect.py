@@ -25,8 +25,8 @@ def name_fragments(column_name: str) -> list[str]:
 
 
 def value_tested(dtype: T.DataType) -> bool:
-    """Columns whose values are scanned: strings, integers, floating numbers, timestamps."""
-    return isinstance(dtype, (T.StringType, T.TimestampType) + INTEGRAL_TYPES + FLOATING_TYPES)
+    """Columns whose values are scanned: strings, numbers, dates and timestamps."""
+    return isinstance(dtype, (T.StringType, T.TimestampType, T.DateType, T.DecimalType) + INTEGRAL_TYPES + FLOATING_TYPES)
 
 
 def _quote(name: str) -> str:

@@ -114,3 +114,18 @@ def message_sensitive_scan(messages: DataFrame) -> DataFrame:
         lambda x: x.isNotNull(),
     )
     return agg.select("session_id", "messages_scanned", "messages_flagged", found.alias("patterns_found"))
+
+
+def redact_content(messages: DataFrame) -> DataFrame:
+    """The messages with personal data in ``content`` replaced, and ``redactions``, the number of replacements.
+
+    The patterns are applied one after another, each to what the one before
+    left; a match becomes the pattern's name in brackets, such as ``[email]``.
+    Null content stays null and counts 0.
+    """
+    out = messages.withColumn("redactions", F.lit(0))
+    for name, pattern in JAVA_PATTERNS.items():
+        found = F.coalesce(F.regexp_count("content", F.lit(pattern)), F.lit(0))
+        replaced = F.regexp_replace("content", pattern, f"[{name}]")
+        out = out.withColumns({"redactions": F.col("redactions") + found, "content": replaced})
+    return out

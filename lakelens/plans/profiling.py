@@ -216,3 +216,10 @@ def discover_source_report(
     )
     report.write.mode("errorifexists").parquet(f"{out_dir}/source_report")
     return spark.read.parquet(f"{out_dir}/source_report")
+
+
+def redact_message_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a copy of the message log without personal data in its texts, and return it."""
+    out = run_dir(spark, "redacted-messages")
+    S.redact_content(read_table(spark, folder, "messages")).write.parquet(out)
+    return spark.read.parquet(out)
