@@ -23,9 +23,10 @@ from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer, models, normalizers
 
 MARKER = "▁"
-#: Characters of text that a worker encodes at once, and parts whose ids it remembers.
-STEP = 2_000_000
-CACHED_PARTS = 300_000
+#: Characters of text that a worker encodes at once, new parts that it hands to the libraries at once, and parts whose ids it remembers.
+STEP = 500_000
+LEARNED_PARTS = 5_000
+CACHED_PARTS = 200_000
 
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -102,7 +103,9 @@ class Codec:
         if len(self.known) > CACHED_PARTS:
             self.known, self.differ, self.lost = {}, set(), set()
         cut = [self.cut(self.normalise(text)) if text else [] for text in texts]
-        self._learn(list({part for parts in cut for part in parts if part not in self.known}))
+        new = list({part for parts in cut for part in parts if part not in self.known})
+        for at in range(0, len(new), LEARNED_PARTS):
+            self._learn(new[at : at + LEARNED_PARTS])
         for parts in cut:
             ids = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
             yield ids, self.differ.isdisjoint(parts) if self.differ else True, self.lost.isdisjoint(parts) if self.lost else True
@@ -128,7 +131,8 @@ def _steps(texts: pd.Series) -> Iterator[list[str | None]]:
         if size >= STEP:
             yield run
             run, size = [], 0
-    yield run
+    if run:
+        yield run
 
 
 def encoded(text: Column, model: bytes) -> Column:
@@ -140,11 +144,11 @@ def encoded(text: Column, model: bytes) -> Column:
     """
 
     @F.pandas_udf("ids array<int>, parity boolean, restored boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        tool, rows = codec(model), []
-        for run in _steps(texts):
-            rows += tool.encode(run)
-        return pd.DataFrame(rows, columns=["ids", "parity", "restored"])
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tool = codec(model)
+        for texts in batches:
+            for run in _steps(texts):  # handed on at once, so that a worker never holds the ids of a whole batch
+                yield pd.DataFrame(tool.encode(run), columns=["ids", "parity", "restored"])
 
     return encode(text)
 
