@@ -418,3 +418,36 @@ def response_latency(messages: DataFrame, slow_seconds: float = SLOW_RESPONSE_SE
         F.max("seconds").alias("max_seconds"),
         F.count_if(F.col("seconds") > slow_seconds).alias("slow_responses"),
     )
+
+
+def late_responses(messages: DataFrame, width: int = 86_400_000_000) -> DataFrame:
+    """Sessions with agent responses that took longer after their input than the recorded processing time.
+
+    A response answers the latest input before it, unless another answer came
+    in between. Inputs and answers are reduced to one row per session and
+    moment, and looked up in ranges of ``width`` microseconds, so that a very
+    long session is split over many tasks. Exact copies are one message; rows
+    without a session or a time are left out.
+    """
+    failed = F.coalesce(F.map_contains_key("metadata", F.lit("error_type")), F.lit(False))
+    kind, system = F.col("message_type"), F.col("message_type") == "system_message"
+    allowed = F.regexp_extract(F.col("metadata")["processing_time"], r"\A([0-9]+(?:\.[0-9]+)?)s\z", 1)
+    rows = messages.where(F.col("session_id").isNotNull() & F.col("sent_at").isNotNull()).withColumn("at", F.unix_micros("sent_at"))
+    moments = rows.groupBy("session_id", "at").agg(
+        F.max(F.when((kind == "user_input") | (system & ~failed), F.col("at"))).alias("input"),
+        F.max(F.when((kind == "agent_response") | (system & failed), F.col("at"))).alias("answer"),
+    )
+    known = asof_last(moments, ["session_id"], "at", "input", "last_input", width)
+    known = asof_last(known, ["session_id"], "at", "answer", "last_answer", width)
+    answered = known.where("answer IS NOT NULL AND last_input IS NOT NULL AND (last_answer IS NULL OR last_answer <= last_input)")
+    timed = rows.where(kind == "agent_response").select(
+        "session_id", "at", row_digest(messages).alias("_row"), F.nullif(allowed, F.lit("")).cast("decimal(38,9)").alias("allowed")
+    ).where("allowed IS NOT NULL").dropDuplicates(["session_id", "at", "_row"])
+    over = (F.col("at") - F.col("last_input")).cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(7,6)") - F.col("allowed")
+    return (
+        timed.join(answered.select("session_id", "at", "last_input"), ["session_id", "at"]).withColumn("over", over)
+        .groupBy("session_id").agg(
+            F.count(F.lit(1)).alias("measured_responses"), F.count_if(F.col("over") > 0).alias("breached_responses"),
+            F.max("over").cast("double").alias("max_overrun_seconds"),
+        ).where("breached_responses > 0")
+    )

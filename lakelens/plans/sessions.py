@@ -95,3 +95,8 @@ def requirements_document(spark: SparkSession, folder: str, out_dir: str | None
 def agent_response_latency(spark: SparkSession, folder: str, slow_seconds: float = S.SLOW_RESPONSE_SECONDS) -> DataFrame:
     """Per agent: responses, timed responses, mean and maximum processing seconds, responses slower than 5 s."""
     return S.response_latency(read_table(spark, folder, "messages"), slow_seconds)
+
+
+def session_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose agent responses took longer than their recorded processing time, with the greatest overrun."""
+    return S.late_responses(read_table(spark, folder, "messages"))

@@ -117,3 +117,18 @@ def test_narrow_seq_ranges_give_the_same_results(spark, data_root, folder_name):
         wide = sorted(map(tuple, fn(caps).collect()), key=repr)
         narrow = sorted(map(tuple, fn(caps, width=8).collect()), key=repr)
         assert wide == narrow, fn.__name__
+
+
+def test_late_responses(spark):
+    """Made-up messages: late, in time, answered before, without a readable time, and one delivered twice."""
+    second = lambda s: T0 + dt.timedelta(seconds=s)
+    took = lambda text: {"processing_time": text}
+    log = [
+        ("a", 0, "user_input", None), ("a", 5.5, "agent_response", took("4.25s")), ("a", 5.5, "agent_response", took("4.25s")),
+        ("a", 9, "agent_response", took("1s")), ("a", 20, "system_message", {}), ("a", 21, "agent_response", took("2s")),
+        ("b", 0, "user_input", None), ("b", 3, "agent_response", took("1")), ("c", 3, "agent_response", took("1s")),
+        ("d", 0, "user_input", None), ("d", 1, "system_message", {"error_type": "x"}), ("d", 9, "agent_response", took("1s")),
+    ]
+    rows = spark.createDataFrame([("m", s, second(at), kind, "", meta, "g") for s, at, kind, meta in log], MESSAGES)
+    for width in (1_000_000, 86_400_000_000):
+        assert [tuple(r) for r in S.late_responses(rows, width).collect()] == [("a", 2, 1, 1.25)]
