@@ -32,6 +32,8 @@ CONTEXT = re.compile(
 )
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
 NEAR = 80
+#: How far the lines or segments of one key may stand apart, indentation and quotes included.
+GAP = 16
 AROUND = 512
 
 #: Common parts of code, settings and identifiers, for the compressor's dictionary.
@@ -83,8 +85,10 @@ def find_secrets(text: str | None, least: float = 0.7) -> list[tuple[str, int, i
     """(kind, start, end) of every secret in the text, by start, then kind; ends are exclusive, in code points.
 
     ``novel``: strings of 16 characters or more, letters and digits mixed,
-    shortly after a sensitive word, that add at least ``least`` compressed
-    bytes per character. Those that overlap another find are left out.
+    shortly after a sensitive word or another find that follows one, that add
+    at least ``least`` compressed bytes per character. So all lines of a key and
+    all segments of a token are judged, also after one that adds less. Those
+    that overlap another find are left out.
     """
     if not text:
         return []
@@ -96,11 +100,16 @@ def find_secrets(text: str | None, least: float = 0.7) -> list[tuple[str, int, i
         while near := CANDIDATE.search(text, max(word.end(), judged), limit):
             start, judged = CANDIDATE.match(text, near.start()).span()  # the string may go on beyond the limit
             value, before = text[start:judged], bisect_left(starts, judged)
-            if not (re.search(r"\d", value) and re.search(r"[A-Za-z]", value)) or before and furthest[before - 1] > start:
+            if before and furthest[before - 1] > start:
+                limit = judged + NEAR
                 continue
+            if not (re.search(r"\d", value) and re.search(r"[A-Za-z]", value)):
+                continue
+            limit = max(limit, judged + GAP + 16)  # a string counts as near if its first 16 characters are
             around = text[max(0, start - AROUND) : start] + text[judged : judged + AROUND]
             if novelty(value, around.replace(value, "")) >= least:  # a key that stands there twice is no less a secret
                 spans.append((start, 3, judged))
+                limit = judged + NEAR
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 
