@@ -41,8 +41,8 @@ CLOSES = {
     "option": ({"option"}, {"select", "datalist"}),
 }
 
-#: Elements that never belong to an article, and words in class, id or role that mark such an element.
-ASIDE = RAW | set("head nav footer aside form button select dialog menu noscript template svg canvas object".split())
+#: Elements that never belong to an article, and words in class, id or role that mark such an element, or a wrapper around it and the article.
+ASIDE = RAW | set("head nav footer aside button select dialog menu noscript template svg canvas object".split())
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner sidebar nav navbar"
     " navigation menu breadcrumb breadcrumbs masthead header footer contentinfo complementary cookie cookies consent gdpr"
@@ -50,31 +50,61 @@ ASIDE_WORDS = set(
     " related recommended comment comments commentlist disqus respond reply replies pagination pager widget toolbar skip"
     " hidden".split()
 )
+#: Of these, the words for what can be longer than the article.
+WORDY = set(
+    "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion cookie cookies consent gdpr"
+    " comment comments commentlist disqus respond reply replies".split()
+)
 ARTICLE = {"article", "main"}
 
 
 class Element:
-    """One element: its tag, its parts in page order (texts and elements), and whether it is set aside."""
+    """One element: its tag, its parts in page order (texts and elements), whether it is set aside, and words that speak for that."""
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Element | None, aside: bool = False, marks: frozenset[str] | set[str] = frozenset()):
+        self.tag, self.parent, self.aside, self.marks = tag, parent, aside, marks
         self.parts: list[str | Element] = []
+        self.own = self.plain = self.article = 0
+        self.headed = self.main = False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
     @property
     def children(self) -> list[Element]:
         return [p for p in self.parts if isinstance(p, Element) and not p.aside]
 
-    def measure(self) -> None:
-        """Fill in the characters and tags below the element, all and within links."""
+    def survey(self) -> None:
+        """Fill in the characters outside links, those of the longest article within, and whether it holds the main one."""
         for part in self.parts:
             if isinstance(part, str):
-                self.chars += len("".join(part.split()))
+                self.own += len("".join(part.split()))
             elif not part.aside:
-                self.chars += part.chars
-                self.tags += part.tags + 1
-                self.link_chars += part.link_chars
-                self.link_tags += part.link_tags + (part.tag == "a")
+                self.plain += 0 if part.marks & WORDY else part.plain
+                self.article = max(self.article, part.article)
+                self.headed = self.headed or part.headed
+                self.main = self.main or part.main
+        self.plain = 0 if self.tag == "a" else self.plain + self.own
+        self.headed = self.headed or self.tag == "h1"
+        if self.tag in ARTICLE and not self.marks:
+            self.article = max(self.article, self.plain)
+            self.main = self.main or self.headed or self.tag == "main"
+
+    def wraps_article(self, page: Element) -> bool:
+        """Whether the element holds the main article, one of some length, or most of the page's text outside links.
+
+        The last doesn't count beside an article of some length: that one may be short, and a sidebar long.
+        """
+        if self.main or self.marks & WORDY:
+            return self.main
+        return self.article * 10 > page.article or self.plain * 2 > page.plain and self.plain > page.article * 10
+
+    def measure(self) -> None:
+        """Fill in the characters and tags below the element, all and within links."""
+        self.chars = self.own
+        for part in self.children:
+            self.chars += part.chars
+            self.tags += part.tags + 1
+            self.link_chars += part.link_chars
+            self.link_tags += part.link_tags + (part.tag == "a")
         if self.tag == "a":
             self.link_chars = self.chars
 
@@ -92,20 +122,24 @@ class Element:
         return self.tag in ARTICLE or bool(self.parent and self.parent.within_article)
 
 
-def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
+def _aside_and_marks(tag: str, attributes: str, parent: Element) -> tuple[bool, set[str]]:
+    """Whether an element is set aside in any case, and what speaks for it unless the element wraps the article."""
+    marks = {"form"} if tag == "form" else set()
     if tag in ASIDE or tag == "header" and not parent.within_article:
-        return True
-    if not attributes or tag in ("html", "body") or tag in ARTICLE:
-        return False
+        return True, marks
+    if not attributes or tag in ("html", "body"):
+        return False, marks
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name in ("class", "id", "role") and ASIDE_WORDS.intersection(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+        if name in ("class", "id", "role"):
+            marks |= ASIDE_WORDS.intersection(re.split(r"[^a-z]+", value))
+        elif tag in ARTICLE:
+            continue
+        elif name == "hidden" or name == "aria-hidden" and value == "true":
+            return True, marks
+        elif name == "style" and re.search(r"display\s*:\s*none", value):
+            return True, marks
+    return False, marks
 
 
 def parse(html: str) -> tuple[Element, list[Element]]:
@@ -133,7 +167,7 @@ def parse(html: str) -> tuple[Element, list[Element]]:
             open_ = open_.parent
         if open_.tag in closes:
             at = open_.parent
-        new = Element(tag, at, _is_aside(tag, attributes, at))
+        new = Element(tag, at, *_aside_and_marks(tag, attributes, at))
         at.parts.append(new)
         elements.append(new)
         if tag in RAW:
@@ -169,6 +203,11 @@ def page_text(html: str | None) -> str:
     if not html:
         return ""
     root, elements = parse(html)
+    for element in reversed(elements):
+        element.survey()
+    for element in elements:
+        if element.marks and element.tag not in ARTICLE and not element.wraps_article(root):
+            element.aside = True
     for element in reversed(elements):
         element.measure()
     shown = []
