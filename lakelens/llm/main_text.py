@@ -4,7 +4,8 @@ Every element gets a density: its characters per tag, lowered by the share of
 them in links. An article's paragraphs are dense siblings, so the element whose
 children's densities have the largest sum holds the article. Elements beside
 it count too if they are at least as dense as the sparsest element on the way
-from the body to it.
+from the body to it. So do, whatever their density, the articles next to an
+article, and the headings and paragraphs right before them.
 """
 
 from __future__ import annotations
@@ -198,6 +199,16 @@ def _pieces(element: Element, chosen: set[int] | None) -> list[str]:
     return out
 
 
+def _parts_of_article(article: Element) -> list[Element]:
+    """The articles next to one, and the headings and paragraphs right before each, without those that are mostly links."""
+    found, lead = [], []
+    for x in article.parent.children if article.parent else []:
+        if x.tag == "article" and not x.marks and x.link_chars * 2 <= x.chars:
+            found += [*lead, x]
+        lead = [*lead, x] if re.fullmatch("h[1-6]|p", x.tag) and x.link_chars * 2 <= x.chars else []
+    return found
+
+
 def page_text(html: str | None) -> str:
     """The main text of one page, blocks joined by one space; empty if there is none."""
     if not html:
@@ -224,7 +235,9 @@ def page_text(html: str | None) -> str:
     least = min(density[id(x)] for x in path)
     on_path = {id(x) for x in path[path.index(whole) :]}
     beside = [c for x in path[path.index(whole) + 1 :] for c in x.children if id(c) not in on_path]
-    chosen = {id(whole)} | {id(c) for c in beside if whole.tag not in ARTICLE and density[id(c)] >= least}
+    chosen = {id(whole)} | {id(c) for c in beside if density[id(c)] >= least}
+    if whole.tag == "article":
+        chosen |= {id(x) for x in _parts_of_article(whole)}
     return " ".join("".join(_pieces(root, chosen)).split())
 
 
