@@ -3,13 +3,16 @@
 A window is as long as the item it might be. Only windows that begin with a
 shingle of some item are looked at: any window can be moved on to its next such
 shingle without becoming less similar to the item. Window and item fingerprints
-are joined on blocks of bits, one more than the bits that may differ, so that
-at least one block of every pair in reach is equal. What is found is verified
-by the similarity of the two multisets of shingles.
+are joined on blocks of bits, so many that at least one block of every pair in
+reach differs in two bits or fewer; the items' blocks are listed with all such
+changes. What is found is verified by the similarity of the two multisets of
+shingles.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,15 +58,25 @@ def majority(sums: str, rows: Column) -> Column:
     return bits
 
 
-def blocks(radius: int) -> list[int]:
-    """Masks that cut 64 bits into ``radius + 1`` blocks."""
-    edges = [round(i * 64 / (radius + 1)) for i in range(radius + 2)]
-    masks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def blocks(radius: int) -> list[list[int]]:
+    """The bits of each block: of ``radius`` changed bits, one block at least has two or fewer."""
+    count = radius // 3 + 1
+    edges = [round(i * 64 / count) for i in range(count + 1)]
+    return [[1 << bit if bit < 63 else -(1 << 63) for bit in range(a, b)] for a, b in zip(edges, edges[1:], strict=False)]
+
+
+def _by_block(prints: DataFrame, radius: int, changed: bool = False) -> DataFrame:
+    """A row for each block of each print; ``changed``: also with every one and two of its bits changed."""
 
+    def listed(block: int, bits: list[int]) -> Column:
+        part = F.col("print").bitwiseAND(F.lit(sum(bits)))
+        changes = [0, *bits, *map(sum, combinations(bits, 2))] if changed else [0]
+        return F.transform(
+            F.array(*[F.lit(c).cast("long") for c in changes]),
+            lambda c: F.struct(F.lit(block).alias("block"), part.bitwiseXOR(c).alias("part")),
+        )
 
-def _by_block(prints: DataFrame, radius: int) -> DataFrame:
-    parts = F.array(*[F.struct(F.lit(i).alias("block"), F.col("print").bitwiseAND(F.lit(m)).alias("part")) for i, m in enumerate(blocks(radius))])
+    parts = F.flatten(F.array(*[listed(i, bits) for i, bits in enumerate(blocks(radius))]))
     return prints.withColumn("_b", F.explode(parts)).select(*prints.columns, "_b.*")
 
 
@@ -80,7 +93,7 @@ def find_benchmark_items(
     documents: DataFrame,
     benchmark: DataFrame,
     least: float = 0.8,
-    radius: int = 15,
+    radius: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -125,7 +138,7 @@ def find_benchmark_items(
     near = F.bit_count(F.col("w.print").bitwiseXOR(F.col("i.print"))) <= radius
     prints = _by_block(windows.select("print").distinct(), radius).alias("w")
     pairs = prints.join(
-        _by_block(items.select("item_id", "print"), radius).alias("i"),
+        _by_block(items.select("item_id", "print"), radius, changed=True).alias("i"),
         (F.col("w.block") == F.col("i.block")) & (F.col("w.part") == F.col("i.part")) & near,
     ).select("w.print", "i.item_id").distinct()
     return (
