@@ -14,5 +14,8 @@ subpackage.
     neighbours      approximate nearest neighbours
     secrets         credentials in texts
     quality         document quality with per-site evidence
+    token_files     token ids as equal-length sequences in Arrow files
+    repeats         stretches of text that repeat with a period
+    clusters        k-means with exact whole numbers
     graph           connected components, shared by the above
 """

@@ -8,8 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelens.llm import decontaminate, main_text, neighbours, pieces, quality, secrets, shards, simhash, token_counts, url_rules
-from lakelens.workspace import read_table
+from lakelens.llm import (
+    clusters, decontaminate, main_text, neighbours, pieces, quality, repeats, secrets, shards, simhash, token_counts, token_files, url_rules,
+)
+from lakelens.workspace import read_table, run_dir
 
 #: Sites whose pages are let through or kept out: action, host and the start of the path.
 URL_RULES = [
@@ -107,3 +109,40 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     classifier = quality.train_on(documents, read_table(spark, folder, "labels"))
     judged = quality.judge(documents.select("doc_id", "source", "lang", "text"), classifier, ["source", "lang"], with_text=False)
     return judged.select("doc_id", "_quality.*")
+
+
+def document_sequences(
+    spark: SparkSession, folder: str, definition: str = "byte_bpe_50k.json", tokenizers: str | None = None, end_id: int = 2,
+    out: str | None = None,
+) -> DataFrame:
+    """Write all documents' token ids as equal-length sequences in Arrow files, and say where each document stands in them."""
+    documents = read_table(spark, folder, "documents")
+    files = token_files.write_files(
+        documents, out or run_dir(spark, "sequences"), tokenizer_file(definition, tokenizers).read_text(encoding="utf-8"), end_id
+    )
+    found = token_files.read_documents(spark, files, documents.schema["doc_id"].dataType.simpleString())
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def document_repeats(documents: DataFrame) -> DataFrame:
+    """Count the periodic runs of words in every text, describe the longest, and digest all runs and the text without repetition."""
+    found = documents.select("doc_id", repeats.word_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    better = lambda a, b: F.when(b["length"] > a["length"], b).otherwise(a)
+    longest = F.aggregate(F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))), F.get("runs", F.lit(0)), better)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.*",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str, count: int = 40, rounds: int = 5, width: int = 64, seed: int = 2) -> DataFrame:
+    """Group all vectors of ``width`` finite components around ``count`` centroids, in steps of 1/256."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    whole = read_table(spark, folder, "embeddings").where((F.size("embedding") == width) & F.forall("embedding", finite)).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")
+    )
+    start = F.sha2(F.concat_ws(":", F.lit(seed), F.col("vec_id")), 256)
+    found = clusters.cluster(whole, F.when(F.col("vec_id").isNotNull(), start), count, rounds, "vec_id", "vector")
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
