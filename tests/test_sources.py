@@ -5,6 +5,7 @@ import os
 import pytest
 
 from lakelens.operators.sql import NotReadOnly, check_read_only, run_readonly_sql
+from lakelens.sources import multiline
 from lakelens.sources import readers as R
 
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
@@ -79,9 +80,9 @@ def test_csv_file_ingest_keeps_bad_rows(spark, scratch):
     path = os.path.join(scratch, "jobs.csv")
     with open(path, "w") as f:
         f.write('title,salary\n"Clerk, night",100\nDriver,NA\nbroken,1,extra\n')
-    loaded, rejected = R.ingest_csv_file(spark, path, os.path.join(scratch, "jobs"))
+    loaded, rejected = multiline.ingest_csv_file(spark, path, os.path.join(scratch, "jobs"))
     assert (loaded, rejected) == (2, 1)
-    table = spark.read.parquet(os.path.join(scratch, "jobs"))
+    table = multiline.read_ingested(spark, os.path.join(scratch, "jobs"))
     assert dict(table.dtypes)["salary"] == "bigint"
     assert sorted(r["title"] for r in table.collect()) == ["Clerk, night", "Driver"]
 
@@ -124,7 +125,7 @@ def test_csv_quotes_and_overlong_records(spark, scratch):
         f.write('a,b\n"He said ""hi, you"" ok",12D\nx,3\n1,2,3\nshort\n')
     rows = R.read_csv(spark, path)
     assert sorted(map(tuple, rows.collect()), key=repr) == [('He said "hi, you" ok', "12D"), ("short", None), ("x", "3")]
-    assert [tuple(r) for r in R.overlong_csv_rows(spark, path).collect()] == [("1", "2", "3")]
+    assert [tuple(r) for r in R.overlong_csv_rows(spark, path).collect()] == [("1", "2", "3", "1,2,3")]
     with open(path, "w") as f:
         f.write('a,b\n"two\nlines",1\n')
     assert [tuple(r) for r in R.read_csv(spark, path, multi_line=True).collect()] == [("two\nlines", 1)]
