@@ -18,6 +18,8 @@ de-duplicated by ``(session_id, seq)``, messages by the whole row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -451,3 +453,51 @@ def late_responses(messages: DataFrame, width: int = 86_400_000_000) -> DataFram
             F.max("over").cast("double").alias("max_overrun_seconds"),
         ).where("breached_responses > 0")
     )
+
+
+# ---------------------------------------------------------------------------
+# Whole sessions
+
+_MESSAGE = "struct<sent_at:timestamp,message_id:string,content:string,message_type:string,metadata:array<struct<key:string,value:string>>,agent_id:string>"
+_CAPTURE = "struct<seq:bigint,section:string,fields:array<struct<key:string,value:string>>>"
+
+
+def session_archive(sessions: DataFrame, messages: DataFrame, captures: DataFrame) -> DataFrame:
+    """Every session of any log, whole: metadata, state, message history and all captured requirements.
+
+    The three logs are folded together: each row goes to its session once, where
+    sets drop exact copies and all else is read from the ordered lists. A
+    session is one row, however long it is.
+    """
+    entries = lambda c: F.when(F.col(c).isNotNull(), F.array_sort(F.map_entries(c)))
+    row = lambda df, start, message, capture: df.select(
+        "session_id", start.cast("struct<created_at:timestamp,user_id:string>").alias("start"),
+        message.cast(_MESSAGE).alias("message"), capture.cast(_CAPTURE).alias("capture"),
+    )
+    none = F.lit(None)
+    message = F.struct("sent_at", "message_id", "content", "message_type", entries("metadata").alias("metadata"), "agent_id")
+    capture = F.struct("seq", "section", entries("fields").alias("fields"))
+    logs = (
+        row(sessions, F.struct("created_at", "user_id"), none, none)
+        .unionByName(row(messages, none, message, none)).unionByName(row(captures, none, none, capture))
+    )
+    folded = logs.groupBy("session_id").agg(
+        F.max("start").alias("start"), F.array_sort(F.collect_set("message")).alias("m"), F.array_sort(F.collect_set("capture")).alias("c")
+    )
+    failed = lambda m: F.coalesce(F.exists(m["metadata"], lambda e: e["key"] == "error_type"), F.lit(False))
+    inputs = F.filter("m", lambda m: (m["message_type"] == "user_input") | ((m["message_type"] == "system_message") & ~failed(m)))
+    as_map = lambda e: F.when(e.isNotNull(), F.map_from_entries(e))
+    of = lambda s: F.transform(F.filter("c", lambda c: c["section"] == s), lambda c: as_map(c["fields"]))
+    history = F.transform("m", lambda m: F.struct(
+        m["sent_at"].alias("sent_at"), m["message_type"].alias("message_type"), m["content"].alias("content"), as_map(m["metadata"]).alias("metadata"),
+    ))
+    done = reduce(Column.__add__, [(F.size(of(s)) > 0).cast("int") for s in REQUIRED_SECTIONS])
+    names = [*REQUIRED_SECTIONS, "conversation_context", "cross_validations"]
+    sections = [(F.try_element_at(of(s), F.lit(-1)) if s in SINGLE_SECTIONS else of(s)).alias(s) for s in names]
+    return folded.withColumn("last", F.try_element_at(F.filter("m", lambda m: m["message_type"].isin(STATUS_TYPES)), F.lit(-1))).select(
+        "session_id", "start.user_id", "start.created_at",
+        F.coalesce(_status_of(F.col("last.message_type"), failed(F.col("last"))), F.lit("idle")).alias("status"),
+        F.greatest("start.created_at", F.array_max(F.transform(inputs, lambda m: m["sent_at"]))).alias("last_activity"),
+        (done * F.lit(100.0) / F.lit(len(REQUIRED_SECTIONS))).alias("completion_percentage"),
+        history.alias("message_history"), *sections,
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.functions.text import ratio_half_up
+from lakelens.operators import discovery
 from lakelens.operators import profile as P
 from lakelens.operators import sensitive as S
 from lakelens.plans import PROFILED_TABLES, REGISTRY_TABLES, SCANNED_TABLES, SESSION_TABLES
@@ -223,3 +224,28 @@ def redact_message_log(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "redacted-messages")
     S.redact_content(read_table(spark, folder, "messages")).write.parquet(out)
     return spark.read.parquet(out)
+
+
+JOINED_TABLES = [
+    "agents", "api_clients", "registry_users", "entitlements", "sessions", "messages", "captures", "candidates", "job_postings", "raw_employers",
+]
+
+
+def discover_join_columns(spark: SparkSession, folder: str, tables: list[str] = JOINED_TABLES) -> DataFrame:
+    """Pairs of columns of different tables that share values, with how much of one the other covers."""
+    return discovery.join_columns({t: read_table(spark, folder, t) for t in tables})
+
+
+def profile_drift(spark: SparkSession, folder: str, table: str = "raw_employers", load: str = "loaded_at") -> DataFrame:
+    """Each load of a table against the load before it, column by column."""
+    return discovery.load_drift(read_table(spark, folder, table), load)
+
+
+def profile_documents(documents: DataFrame, out_dir: str) -> DataFrame:
+    """Profile a document collection by its keys and write it as a table with one column per key."""
+    keys = discovery.document_keys(documents)
+    keys.write.parquet(f"{out_dir}/keys")
+    keys = documents.sparkSession.read.parquet(f"{out_dir}/keys")
+    names = [r["column_name"] for r in keys.select("column_name").collect()]
+    discovery.documents_as_table(documents, names).write.parquet(f"{out_dir}/documents")
+    return keys

@@ -100,3 +100,13 @@ def agent_response_latency(spark: SparkSession, folder: str, slow_seconds: float
 def session_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions whose agent responses took longer than their recorded processing time, with the greatest overrun."""
     return S.late_responses(read_table(spark, folder, "messages"))
+
+
+def session_archive(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write every session whole, as one JSON object, and return the sessions."""
+    tables = [read_table(spark, folder, name) for name in ("sessions", "messages", "captures")]
+    out = out_dir or run_dir(spark, "session_archive")
+    S.session_archive(*tables).write.parquet(f"{out}/sessions")
+    rows = spark.read.parquet(f"{out}/sessions")
+    rows.write.option("ignoreNullFields", False).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{out}/sessions_json")
+    return rows
