@@ -21,3 +21,10 @@ def csv_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that cannot be parsed, with the reason."""
     lines = read_table(spark, folder, "upload_lines").select("file_name", "line_no", "line")
     return U.rejected_lines(U.parse_lines(lines))
+
+
+def publish_uploaded_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load all uploaded files, publish one cleaned table per header, and return what became of every line."""
+    out = out_dir or run_dir(spark, "publish_uploaded_tables")
+    U.ingest(read_table(spark, folder, "upload_lines").select("file_name", "line_no", "line"), out)
+    return U.publish(spark, out)

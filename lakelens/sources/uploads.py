@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lakelens.functions.patterns import CSV_NULL_TOKENS
 from lakelens.sources.readers import typed
-from lakelens.workspace import read_version, write_version
+from lakelens.workspace import latest_version, read_version, write_version
 
 TRIM = r"^\s+|\s+$"
 
@@ -198,6 +198,59 @@ def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
     parsed = parse_lines(lines).withColumns({LOAD_COLUMN: F.lit(load), "table_name": header_table_name(F.col("header"))})
     schema = parsed.schema
     parsed.write.mode("append").partitionBy("table_name").parquet(f"{out_dir}/lines")
+    headers(lines).withColumn(LOAD_COLUMN, F.lit(load)).write.mode("append").parquet(f"{out_dir}/headers")
     committed = lines.select("file_name", F.lit(load).alias(LOAD_COLUMN)).distinct()
     write_version(committed.unionByName(manifest) if manifest is not None else committed, f"{out_dir}/_loaded_files")
     return long_fields(spark.read.schema(schema).parquet(f"{out_dir}/lines").where(F.col(LOAD_COLUMN) == load))
+
+
+BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
+
+
+def publish(spark, out_dir: str) -> DataFrame:
+    """Publish all loaded files as cleaned tables, one for each header, and account for every line.
+
+    Values lose white space at both ends and are null if nothing is left; records
+    without a value and copies of a record are dropped. All tables and their
+    counts are written first and become visible together, with one entry in
+    ``<out_dir>/published``; the entry names the loads it covers, so that a rerun
+    without new files changes nothing. Returns the counts: header, files,
+    data_lines, rejected_lines, empty_records, repeated_records, published_rows.
+    """
+    covered = f"{latest_version(spark, f'{out_dir}/_loaded_files')}"
+    root = f"{out_dir}/published"
+    if latest_version(spark, root) is not None and (entry := read_version(spark, root).first())["covered"] == covered:
+        return spark.read.parquet(f"{out_dir}/{entry['folder']}/counts")
+    manifest, folder = loaded_files(spark, out_dir), f"tables/{uuid.uuid4().hex}"
+    files = spark.read.parquet(f"{out_dir}/headers").join(manifest, ["file_name", LOAD_COLUMN], "left_semi")
+    lines = _committed(spark, out_dir)
+
+    width, value = F.size("header"), lambda v: F.nullif(F.regexp_replace(v, BLANKS, ""), F.lit(""))
+    cleaned = F.transform(F.sequence(F.lit(0), width - 1), lambda i: value(F.get("fields", i)))
+    good = lines.where("reason IS NULL").select("table_name", cleaned.alias("fields")).where(F.exists("fields", lambda v: v.isNotNull()))
+    # copies are told by a digest, so that each record is shuffled once and combined before
+    digest = F.unhex(F.sha2(F.to_json("fields", {"ignoreNullFields": "false"}), 256))
+    kept = good.groupBy("table_name", digest.alias("record")).agg(F.first("fields").alias("fields"), F.count(F.lit(1)).alias("copies"))
+    kept.drop("record").write.partitionBy("table_name").parquet(f"{out_dir}/{folder}/records")
+
+    published = spark.read.schema("fields array<string>, copies long, table_name string").parquet(f"{out_dir}/{folder}/records")
+    kept_rows = published.groupBy("table_name").agg(F.count(F.lit(1)).alias("published_rows"), F.sum("copies").alias("records"))
+    of_lines = lines.groupBy("table_name").agg(F.count(F.lit(1)).alias("data_lines"), F.count("reason").alias("rejected_lines"))
+    of_files = files.groupBy(header_table_name(F.col("header")).alias("table_name"), "header").agg(F.count(F.lit(1)).alias("files"))
+    n = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    of_files.join(of_lines, "table_name", "left").join(kept_rows, "table_name", "left").select(
+        F.array_join("header", ",").alias("header"), "files", n("data_lines").alias("data_lines"), n("rejected_lines").alias("rejected_lines"),
+        (n("data_lines") - n("rejected_lines") - n("records")).alias("empty_records"),
+        (n("records") - n("published_rows")).alias("repeated_records"), n("published_rows").alias("published_rows"),
+    ).write.parquet(f"{out_dir}/{folder}/counts")
+    write_version(spark.createDataFrame([(covered, folder)], "covered string, folder string"), root)
+    return spark.read.parquet(f"{out_dir}/{folder}/counts")
+
+
+def read_published(spark, out_dir: str, header: list[str]) -> DataFrame:
+    """The published table of the files with this header, typed by its values."""
+    folder = read_version(spark, f"{out_dir}/published").first()["folder"]
+    rows = spark.read.schema("fields array<string>, table_name string").parquet(f"{out_dir}/{folder}/records").where(
+        F.col("table_name") == header_table_name(F.array(*[F.lit(h) for h in header]))
+    )
+    return typed(rows.select(*[F.get("fields", F.lit(i)).alias(n) for i, n in enumerate(column_names(header))]))

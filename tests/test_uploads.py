@@ -163,3 +163,51 @@ def test_rows_of_an_unfinished_load_stay_invisible(spark, scratch):
     again = rows.limit(1).withColumn(U.LOAD_COLUMN, F.lit("unfinished"))
     again.write.mode("append").partitionBy("table_name").parquet(os.path.join(scratch, "lines"))
     assert U.read_loaded(spark, scratch, table).count() == before
+
+
+def accounted(rows):
+    """What becomes of every line, by header, in plain Python; and the published records."""
+    good, bad = reference(rows)
+    files, records, counts = {}, {}, {}
+    for f, n, line in rows:
+        if n == 1:
+            files[f] = ",".join(h.strip().lower() for h in line.lstrip("\ufeff").split(","))
+    for f, n, line in rows:
+        if n > 1 and line.strip():
+            counts.setdefault(files[f], [0, 0])[0] += 1
+    for f, *_ in bad:
+        counts[files[f]][1] += 1
+    for f, n, line in rows:
+        if n > 1 and line.strip() and (f, n) not in {(b[0], b[1]) for b in bad}:
+            fields = [v and (v.strip(" \t\r\n") or None) for v in parse_line(line)[0]]
+            records.setdefault(files[f], []).append(tuple(fields + [None] * (files[f].count(",") + 1 - len(fields))))
+    out = set()
+    for header in set(files.values()):
+        lines, rejected = counts.get(header, (0, 0))
+        full = [r for r in records.get(header, []) if any(v is not None for v in r)]
+        out.add((header, list(files.values()).count(header), lines, rejected, lines - rejected - len(full), len(full) - len(set(full)), len(set(full))))
+    return out, {h: set(r for r in found if any(v is not None for v in r)) for h, found in records.items()}
+
+
+def test_every_line_of_published_tables_is_accounted_for(spark, scratch):
+    rows = [*ODD_ROWS, ("c.csv", 1, "id,value"), ("c.csv", 2, " 1\t,é"), ("c.csv", 3, " ,NA"), ("d.csv", 1, "lonely")]
+    U.ingest(spark.createDataFrame(rows, U.LINE_SCHEMA), scratch)
+    first = U.publish(spark, scratch)
+    counts, records = accounted(rows)
+    assert {tuple(r) for r in first.collect()} == counts
+    assert {(str(r["id"]), r["value"]) for r in U.read_published(spark, scratch, ["id", "value"]).collect()} == records["id,value"]
+    # a rerun publishes nothing new, a further file does
+    assert U.publish(spark, scratch).inputFiles() == first.inputFiles()
+    more = [*rows, ("e.csv", 1, "id,value"), ("e.csv", 2, "1,é"), ("e.csv", 3, "7,new")]
+    U.ingest(spark.createDataFrame(more, U.LINE_SCHEMA), scratch)
+    assert {tuple(r) for r in U.publish(spark, scratch).collect()} == accounted(more)[0]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_published_uploads_match_plain_python(spark, data_root, folder_name):
+    from lakelens.plans.uploads import publish_uploaded_tables
+
+    folder = os.path.join(data_root, folder_name)
+    table = pq.read_table(os.path.join(folder, "upload_lines.parquet"))
+    rows = list(zip(*(table.column(c).to_pylist() for c in ["file_name", "line_no", "line"])))
+    assert {tuple(r) for r in publish_uploaded_tables(spark, folder).collect()} == accounted(rows)[0]
