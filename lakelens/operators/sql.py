@@ -1,17 +1,18 @@
 """Read-only SQL over registered tables, and derived views.
 
-A submitted statement runs only if every operator of its parsed plan is a
-read operator (projection, filter, join, aggregate, sort, limit, set
-operation, window, CTE, ...). The parsed plan comes from ``EXPLAIN EXTENDED``,
-which parses and analyses without running anything; ``CALL`` and
-``EXECUTE IMMEDIATE`` are refused by their first keyword as well. An
-allowlist means an operator Spark adds later is refused until reviewed.
+A submitted statement runs only if every operator of its plan is a read
+operator (projection, filter, join, aggregate, sort, limit, set operation,
+window, CTE, ...). The plan is the one that Spark's own parser makes of the very
+text that then runs, so nothing in comments or literals can mislead the check.
+An allowlist means an operator Spark adds later is refused until reviewed.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 READ_OPERATORS = {
@@ -24,30 +25,52 @@ READ_OPERATORS = {
     "UnresolvedTVFAliases", "RebalancePartitions", "Hint", "UnresolvedHint", "ResolvedHint",
 }
 
-_REFUSED_START = re.compile(r"^\s*(CALL|EXECUTE)\b", re.IGNORECASE)
-_COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
-
-
-_LITERALS = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"", re.DOTALL)
-_CALLS_CODE = re.compile(r"`?\b(reflect|java_method|try_reflect)\b`?\s*\(", re.IGNORECASE)
-_RELATION = re.compile(r"UnresolvedRelation \[([^\]]*)\]")
-_NAMED = re.compile(r"`?(\w+)`?\s*(?:\([^()]*\)\s*)?\bAS\s*\(", re.IGNORECASE)
+#: Functions that run any Java code, and the expression they turn into.
+CODE_FUNCTIONS = {"reflect", "java_method", "try_reflect"}
+CODE_EXPRESSION = "CallMethodViaReflection"
 
 
 class NotReadOnly(ValueError):
     """The statement would change data, settings or the catalog."""
 
 
-def parsed_plan(spark: SparkSession, sql: str) -> list[str]:
-    """The lines of the statement's parsed plan (the statement is not run)."""
-    text = spark.sql("EXPLAIN EXTENDED " + sql).first()[0]
-    return text.split("== Analyzed Logical Plan ==")[0].splitlines()[1:]
+def _members(node: JavaObject, name: str) -> Iterator[JavaObject]:
+    found = getattr(node, name)()
+    return (found.apply(i) for i in range(found.size()))
 
 
-def plan_operators(lines: list[str]) -> list[str]:
-    """Names of the operators of a parsed plan."""
-    nodes = [line.lstrip(" :+-'") for line in lines]
-    return [re.split(r"[\s\[(]", node, maxsplit=1)[0].lstrip("'") for node in nodes if node]
+def _check_expression(node: JavaObject, tables: set[str] | None) -> None:
+    kind = node.nodeName()
+    name = node.nameParts().mkString(".").lower() if kind == "UnresolvedFunction" else ""
+    if name.rsplit(".", 1)[-1] in CODE_FUNCTIONS or kind == CODE_EXPRESSION:
+        raise NotReadOnly("functions that call Java code are refused")
+    if "UnresolvedIdentifier" in node.getClass().getSimpleName():
+        raise NotReadOnly("names made by an expression are refused")
+    for child in _members(node, "children"):
+        _check_expression(child, tables)
+    if any(m.getName() == "plan" and m.getParameterCount() == 0 for m in node.getClass().getMethods()):
+        _check_plan(node.plan(), tables)
+
+
+def _check_plan(node: JavaObject, tables: set[str] | None) -> None:
+    """Check an operator and all below it; ``tables`` are the names that can be read there (None: any)."""
+    kind = node.nodeName().lstrip("'")
+    if kind not in READ_OPERATORS:
+        raise NotReadOnly(f"statement uses an operator that is not read-only: {kind}")
+    if kind == "UnresolvedRelation" and tables is not None:
+        name = node.multipartIdentifier().mkString(".")
+        if name.lower() not in tables:
+            raise NotReadOnly(f"statement reads another relation than the registered tables: {name}")
+    for expression in _members(node, "expressions"):
+        _check_expression(expression, tables)
+    if kind == "UnresolvedWith":
+        # a named query can be read by those after it and by the statement itself, nowhere else
+        for query in _members(node, "innerChildren"):
+            with_own = None if tables is None else tables | {query.alias().lower()}
+            _check_plan(query, with_own if node.allowRecursion() else tables)
+            tables = with_own
+    for child in _members(node, "children"):
+        _check_plan(child, tables)
 
 
 def check_read_only(spark: SparkSession, sql: str, tables: list[str] | None = None) -> None:
@@ -55,26 +78,13 @@ def check_read_only(spark: SparkSession, sql: str, tables: list[str] | None = No
 
     Functions that call Java code are refused. With ``tables``, so is every
     relation but these and the statement's own named queries, files by path
-    included. Text literals are emptied first: what they hold is no statement.
+    included.
     """
-    bare = _COMMENTS.sub(" ", _LITERALS.sub("''", sql))
-    if _REFUSED_START.match(bare):
-        raise NotReadOnly("procedure calls and dynamic statements are refused")
-    if _CALLS_CODE.search(bare):
-        raise NotReadOnly("functions that call Java code are refused")
     try:
-        lines = parsed_plan(spark, bare)
-    except Exception as exc:  # a statement Spark cannot even explain is not run
-        raise NotReadOnly(f"statement cannot be checked: {str(exc).splitlines()[0][:200]}") from exc
-    ops = plan_operators(lines)
-    bad = sorted({op for op in ops if op not in READ_OPERATORS})
-    if not ops or bad:
-        raise NotReadOnly(f"statement uses operators that are not read-only: {bad or 'none parsed'}")
-    if tables is not None:
-        known = {name.lower() for name in [*tables, *_NAMED.findall(bare)]}
-        other = sorted({name for name in _RELATION.findall("\n".join(lines)) if name.lower() not in known})
-        if other:
-            raise NotReadOnly(f"statement reads other relations than the registered tables: {other}")
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    except PySparkException as exc:
+        raise NotReadOnly(f"statement cannot be parsed: {str(exc).splitlines()[0][:200]}") from exc
+    _check_plan(plan, None if tables is None else {name.lower() for name in tables})
 
 
 def run_readonly_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> DataFrame:
@@ -82,7 +92,25 @@ def run_readonly_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame]
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     check_read_only(spark, sql, list(tables))
-    return spark.sql(sql)
+    result = spark.sql(sql)
+    # a query is resolved here but not run yet: its final plan shows functions wherever they stood
+    if CODE_EXPRESSION in _expression_names(result._jdf.queryExecution().analyzed()):
+        raise NotReadOnly("functions that call Java code are refused")
+    return result
+
+
+def _expression_names(plan: JavaObject) -> set[str]:
+    """The kinds of all expressions in a resolved plan, subqueries included."""
+    names, plans = set(), [plan]
+    while plans:
+        node = plans.pop()
+        plans += [*_members(node, "children"), *_members(node, "innerChildren"), *_members(node, "subqueries")]
+        open_ = list(_members(node, "expressions"))
+        while open_:
+            expression = open_.pop()
+            names.add(expression.nodeName())
+            open_ += _members(expression, "children")
+    return names
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -129,3 +129,33 @@ def test_csv_quotes_and_overlong_records(spark, scratch):
     with open(path, "w") as f:
         f.write('a,b\n"two\nlines",1\n')
     assert [tuple(r) for r in R.read_csv(spark, path, multi_line=True).collect()] == [("two\nlines", 1)]
+
+
+def test_statements_are_judged_as_they_run(spark):
+    tables = {"t": spark.range(3)}
+    spark.range(1).createOrReplaceTempView("victim")
+    for sql in (
+        "/* ' */ DROP VIEW victim -- ' */ SELECT 1",
+        "SELECT /* ' */ reflect('java.lang.System', 'getProperty', 'user.home') /* ' */",
+        "SELECT max(id) OVER w FROM t WINDOW w AS (ORDER BY reflect('java.lang.Math', 'random'))",
+        "SELECT IDENTIFIER('reflect')('java.lang.Math', 'random')",
+        "SELECT * FROM IDENTIFIER('victim')",
+        "SELECT * FROM victim WHERE id IN (WITH victim AS (SELECT 1 AS id) SELECT id FROM victim)",
+        "SELECT (SELECT max(id) FROM victim) FROM t",
+        "WITH a AS (SELECT * FROM b), b AS (SELECT 1) SELECT * FROM a",
+        "SELECT TRANSFORM(id) USING 'cat' FROM t", "BEGIN DROP VIEW victim; END", "SET a = 1", "SELECT 1; DROP VIEW victim", "",
+        "EXECUTE IMMEDIATE 'SELECT 1'", "INSERT INTO t SELECT 1", "CREATE TABLE x AS SELECT 1",
+    ):
+        with pytest.raises(NotReadOnly):
+            run_readonly_sql(spark, sql, tables)
+    assert spark.table("victim").count() == 1
+    for sql, rows in (
+        ("SELECT DATE '2020-01-01' FROM t", 3),
+        ("WITH a AS (SELECT id FROM T), b AS (SELECT id FROM a) SELECT a.id, 'DROP -- it' FROM a JOIN b ON a.id = b.id -- end", 3),
+        ("SELECT id, row_number() OVER w FROM t WINDOW w AS (ORDER BY id DESC)", 3),
+        ("SELECT * FROM t WHERE id = (SELECT max(id) FROM t) OR EXISTS (SELECT 1 FROM t AS u WHERE u.id > t.id + 1)", 2),
+        ("SELECT id % 2 AS k, count(*) FROM t GROUP BY ALL HAVING count(*) > 1 ORDER BY k LIMIT 5", 1),
+        ("SELECT * FROM t UNION ALL SELECT * FROM VALUES (7L), (8L) AS v(id)", 5),
+        ("SELECT x FROM t LATERAL VIEW explode(array(1, 2)) AS x", 6), ("SELECT * FROM range(4)", 4), ("TABLE t", 3),
+    ):
+        assert run_readonly_sql(spark, sql, tables).count() == rows, sql
