@@ -293,31 +293,23 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def message_history(messages: DataFrame) -> DataFrame:
-    """Per session: message count and the messages ordered by sent_at, message_id, content."""
-    msgs = distinct_messages(messages)
-    entries = F.array_sort(F.map_entries("metadata"))
-    agg = msgs.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("message_count"),
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    "sent_at", "message_id", "content", "message_type",
-                    F.when(F.col("metadata").isNotNull(), entries).alias("m"),
-                    F.col("metadata").isNull().alias("null_m"),
-                )
-            )
-        ).alias("_h"),
-    )
+    """Per session: message count and the messages ordered by sent_at, message_id, content.
+
+    Each message goes to its session once; exact copies are dropped there.
+    """
+    first = ["sent_at", "message_id", "content", "message_type"]
+    # maps can't be compared: they are taken as entries sorted by key
+    entries = F.when(F.col("metadata").isNotNull(), F.array_sort(F.map_entries("metadata"))).alias("m")
+    rest = [c for c in messages.columns if c not in (*first, "metadata", "session_id")]
     history = F.transform(
         "_h",
         lambda x: F.struct(
-            x["sent_at"].alias("sent_at"),
-            x["message_type"].alias("message_type"),
-            x["content"].alias("content"),
-            F.when(~x["null_m"], F.map_from_entries(x["m"])).alias("metadata"),
+            x["sent_at"].alias("sent_at"), x["message_type"].alias("message_type"), x["content"].alias("content"),
+            F.when(x["m"].isNotNull(), F.map_from_entries(x["m"])).alias("metadata"),
         ),
     )
-    return agg.select("session_id", "message_count", history.alias("history"))
+    sets = messages.groupBy("session_id").agg(F.array_sort(F.collect_set(F.struct(*first, entries, *rest))).alias("_h"))
+    return sets.select("session_id", F.size("_h").cast("long").alias("message_count"), history.alias("history"))
 
 
 def _status_of(message_type: Column, has_error: Column) -> Column:

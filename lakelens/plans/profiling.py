@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.functions.text import ratio_half_up
-from lakelens.operators import discovery
+from lakelens.operators import discovery, keys, loads
 from lakelens.operators import profile as P
 from lakelens.operators import sensitive as S
 from lakelens.plans import PROFILED_TABLES, REGISTRY_TABLES, SCANNED_TABLES, SESSION_TABLES
@@ -249,3 +249,18 @@ def profile_documents(documents: DataFrame, out_dir: str) -> DataFrame:
     names = [r["column_name"] for r in keys.select("column_name").collect()]
     discovery.documents_as_table(documents, names).write.parquet(f"{out_dir}/documents")
     return keys
+
+
+def discover_unique_keys(spark: SparkSession, folder: str, tables: list[str] = [*JOINED_TABLES, "upload_lines"]) -> DataFrame:
+    """All minimal sets of columns that identify the rows of each table."""
+    with ThreadPoolExecutor(4) as pool:  # each table takes several short jobs in a row
+        return _union(list(pool.map(lambda t: keys.unique_keys(read_table(spark, folder, t), t), tables)))
+
+
+def distinct_counts_by_day(
+    spark: SparkSession, folder: str, table: str = "messages", time: str = "sent_at", out_dir: str | None = None
+) -> DataFrame:
+    """Summarise a log by day and estimate each column's distinct values, of every day and up to it."""
+    out = out_dir or run_dir(spark, "distinct_counts_by_day")
+    loads.summarise_days(read_table(spark, folder, table), time, out)
+    return loads.distinct_by_day(spark, out)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelens.operators import loads as L
 from lakelens.operators import writes as W
 from lakelens.operators.sql import publish_view
 from lakelens.workspace import read_table, read_version, run_dir, write_version
@@ -24,6 +25,14 @@ def merge_employer_loads(spark: SparkSession, folder: str, table_root: str | Non
     return read_version(spark, root, version)
 
 
+def employer_version_history(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Every version of every employer with the time it was valid, from the loads applied to the keyed employers table."""
+    raw = read_table(spark, folder, "raw_employers")
+    root = table_root or f"{run_dir(spark, 'employer_version_history')}/employers"
+    L.apply_loads(raw, root, "employer_id", "loaded_at", EMPLOYER_ORDER)
+    return L.version_history(L.loaded_rows(spark, root, raw.schema), "employer_id", "loaded_at")
+
+
 def materialize_cleaned_candidates(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write a cleaned copy of candidates under a new name and return it."""
     cleaned = W.clean_table(read_table(spark, folder, "candidates"))
