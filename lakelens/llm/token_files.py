@@ -1,9 +1,9 @@
 """Token ids in Arrow files of equal-length sequences.
 
 Documents are laid end to end in the order of their ids and cut into sequences
-of one length. A file holds them as fixed-size lists, beside a mask (1: token,
-0: padding), so that a reader maps the file into memory and takes any sequence
-without copying it. Each sequence also names the documents that end in it and
+of one length. A file holds them as fixed-size lists, beside a mask of one bit for
+each place (set: token, not set: padding), so that a reader maps the file into
+memory and takes any sequence without copying it. Each sequence also names the documents that end in it and
 where, from which every document can be found again.
 
 Each task writes one file. The files that count are listed in a table that
@@ -57,6 +57,7 @@ class Encoder:
         self.cuts = plain and added and not spec.get("normalizer")
         self.parts = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+").findall
         self.unusual = re.compile(r"[^\S \t\r\n]").search
+        self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.size = 0
@@ -69,9 +70,13 @@ class Encoder:
         """The ids of each text (null: none), as unsigned little-endian numbers of type ``dtype``."""
         cut = [self.parts(t) if self.cuts and not self.unusual(t) else [t] for t in (t or "" for t in texts)]
         new = {part for parts in cut for part in parts}.difference(self.known)
-        unseen = [part for part in new if part not in self.older]
-        self.known.update((part, self.older[part]) for part in new if part in self.older)
+        # nor does it join a letter with a comma or full stop after it
+        marked = [p for p in new if self.cuts and p[-1] in self.marks and p[-2:-1].isalpha() and p not in self.older]
+        words = new.difference(marked).union(p[:-1] for p in marked).difference(self.known)
+        self.known.update((part, self.older[part]) for part in words if part in self.older)
+        unseen = [part for part in words if part not in self.known]
         self.known.update(zip(unseen, self._ids(unseen), strict=True))
+        self.known.update((p, self.known[p[:-1]] + self.marks[p[-1]]) for p in marked)
         ids = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
         self.size += sum(map(len, new))
         if self.size > CACHED:  # parts that are used again before the next time are kept
@@ -99,7 +104,7 @@ class _Packer:
         self.length, self.dtype = length, dtype
         self.schema = pa.schema({
             "ids": pa.list_(pa.from_numpy_dtype(dtype), length),
-            "mask": pa.list_(pa.uint8(), length),
+            "mask": pa.list_(pa.bool_(), length),
             "documents": pa.list_(pa.struct({"id": id_type, "end": pa.int32()})),
         })
         self.writer = pa.ipc.new_file(target, self.schema)
@@ -125,7 +130,7 @@ class _Packer:
         rest = flat[full:]
         ids = np.zeros(full, self.dtype)
         ids[: min(full, len(flat))] = flat[:full]
-        mask = (np.arange(full) < len(flat)).astype(np.uint8)
+        mask = np.arange(full) < len(flat)
         done = [(doc_id, end) for doc_id, end in self.ends if end <= full]
         of_row = np.array([(end - 1) // self.length for _, end in done], np.int64)
         offsets = np.searchsorted(of_row, np.arange(rows + 1)).astype(np.int32)
@@ -195,10 +200,10 @@ def open_sequences(path: str) -> tuple[pa.ipc.RecordBatchFileReader, int]:
     return reader, (batches - 1) * BATCH + reader.get_batch(batches - 1).num_rows if batches else 0
 
 
-def sequence(reader: pa.ipc.RecordBatchFileReader, index: int) -> tuple[np.ndarray, np.ndarray]:
+def sequence(reader: pa.ipc.RecordBatchFileReader, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
     """The ids and the mask of one sequence, as views of the mapped file."""
     batch, row = reader.get_batch(index // BATCH), index % BATCH
-    return tuple(batch.column(c)[row].values.to_numpy(zero_copy_only=True) for c in ("ids", "mask"))
+    return batch.column("ids")[row].values.to_numpy(zero_copy_only=True), batch.column("mask")[row].values
 
 
 def _documents(reader: pa.ipc.RecordBatchFileReader, start: int) -> Iterator[tuple]:

@@ -53,7 +53,7 @@ def test_sequences_are_views_of_the_mapped_file(spark, scratch, definition):
         for index in range(count):
             ids, mask = token_files.sequence(reader, index)
             assert len(ids) == len(mask) == 8 and not ids.flags.owndata
-            got += ids[mask == 1].tolist()
+            got += ids[: mask.true_count].tolist()
         assert pa.total_allocated_bytes() == before
     assert got[: len(stream)] == stream and len(got) == sum(len(ids_of(definition, t)) for i, t in ROWS if i is not None)
 
@@ -65,7 +65,7 @@ def test_a_table_without_rows_gives_no_documents(spark, scratch, definition):
 
 def test_texts_cut_into_parts_encode_like_whole_ones(definition):
     tool, pick = token_files.Encoder(definition), np.random.default_rng(1)
-    bits = ["  ", " ", "\n", "\t", "\r", "a", "be", "'s", "'", "é", "日", " ", "\x1c", "\x85", "<|endoftext|>", "1", "!"]
+    bits = ["  ", " ", "\n", "\t", "\r", "a", "be", "'s", "'", "é", "日", " ", "\x1c", "\x85", "<|endoftext|>", "1", "!", ",", "."]
     texts = ["".join(pick.choice(bits, pick.integers(25))) for _ in range(5000)]
     token_files.CACHED, kept = 2000, token_files.CACHED  # the memory of parts turns over many times
     try:
