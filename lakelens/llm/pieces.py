@@ -23,10 +23,10 @@ from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer, models, normalizers
 
 MARKER = "▁"
-#: Characters of text that a worker encodes at once, new parts that it hands to the libraries at once, and parts whose ids it remembers.
-STEP = 500_000
+#: Characters of text that a worker encodes at once, new parts that it hands to the libraries at once, and parts whose ids it remembers, twice.
+STEP = 250_000
 LEARNED_PARTS = 5_000
-CACHED_PARTS = 200_000
+CACHED_PARTS = 60_000
 
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -47,6 +47,7 @@ class Codec:
         inside = any(MARKER in piece.lstrip(MARKER) for piece, _, kind in self.pieces if kind in (NORMAL, USER_DEFINED))
         self.cut = (lambda text: [text]) if inside else re.compile(f"{MARKER}+[^{MARKER}]*+|[^{MARKER}]++").findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.differ: set[str] = set()
         self.lost: set[str] = set()
         self.bytes = [self._bytes(piece, kind) for piece, _, kind in self.pieces]
@@ -100,10 +101,13 @@ class Codec:
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, bool, bool]]:
         """For each text its ids, whether the backend gave them all, and whether they decode to the text as normalised."""
-        if len(self.known) > CACHED_PARTS:
-            self.known, self.differ, self.lost = {}, set(), set()
+        if len(self.known) > CACHED_PARTS:  # parts that are used again before the next time are kept
+            self.known, self.older = {}, self.known
+            self.differ, self.lost = ({part for part in parts if part in self.older} for parts in (self.differ, self.lost))
         cut = [self.cut(self.normalise(text)) if text else [] for text in texts]
-        new = list({part for parts in cut for part in parts if part not in self.known})
+        used = {part for parts in cut for part in parts}.difference(self.known)
+        self.known.update((part, self.older[part]) for part in used if part in self.older)
+        new = [part for part in used if part not in self.known]
         for at in range(0, len(new), LEARNED_PARTS):
             self._learn(new[at : at + LEARNED_PARTS])
         for parts in cut:
