@@ -97,55 +97,76 @@ def groups_for(rows: int, distance: int) -> int:
     return 2 * distance + 8
 
 
-def links(prints: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect all of ``prints(node, bits)`` within ``distance`` bits, through others or directly.
+#: Grids that are looked at first, to find most of what belongs together.
+FIRST_GRIDS = 3
 
-    Distinct fingerprints only. The members of a cell with two or three are
-    compared at once. In fuller cells, members near the first one are linked to
-    it, which takes one pass however full the cell is. What these links join
-    needs no further comparison, so only cells that still hold several components
-    are compared pair by pair, members outside the largest with all others.
-    """
-    masks = grids(distance, groups_for(prints.count(), distance))
+
+def _placed(prints: DataFrame, known: DataFrame | None, masks: list[int]) -> DataFrame:
+    """Every fingerprint with its cell in each grid and the component that it is known to belong to."""
     cells = F.transform(
         F.array(*[F.lit(m) for m in masks]),
         lambda mask, i: F.struct(i.cast("int").alias("grid"), embedding(F.col("bits")).bitwiseAND(mask).alias("cell")),
     )
-    placed = prints.select("node", "bits", F.explode(cells).alias("key")).select("node", "bits", "key.*")
-    apart = lambda x, y: F.bit_count(x.bitwiseXOR(y))
+    named = prints.join(known, "node", "left") if known else prints.withColumn("component", F.lit(None).cast(prints.schema["node"].dataType))
+    return named.select("node", "bits", F.coalesce("component", "node").alias("component"), F.explode(cells).alias("key")).select(
+        "node", "bits", "component", "key.*"
+    )
+
+
+def _apart(x: Column, y: Column) -> Column:
+    return F.bit_count(x.bitwiseXOR(y))
+
+
+def _links_to_first(placed: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) within cells that hold several components: of two or three members all, in fuller cells those to the first member."""
     member = F.struct("node", "bits")
-    # most full cells hold two or three members that met by chance: those are settled here, the
+    # most such cells hold two or three members that met by chance: those are settled here, the
     # third being what is left of all members' exclusive or without the first and the last
     third = F.struct(*[F.col(f"all_{c}").bitwiseXOR(F.col(f"first.{c}")).bitwiseXOR(F.col(f"last.{c}")).alias(c) for c in ("node", "bits")])
-    full = placed.groupBy("grid", "cell").agg(
+    mixed = placed.groupBy("grid", "cell").agg(
         F.min(member).alias("first"), F.max(member).alias("last"), F.count(F.lit(1)).alias("members"),
         F.bit_xor("node").alias("all_node"), F.bit_xor("bits").alias("all_bits"),
-    ).where("members > 1").withColumn("middle", F.when(F.col("members") == 3, third).otherwise(F.col("first")))
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    ).where("low != high").withColumn("middle", F.when(F.col("members") == 3, third).otherwise(F.col("first")))
     met = F.array(*[F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in (("last", "first"), ("middle", "first"), ("last", "middle"))])
-    linked = F.filter(met, lambda p: (apart(p["x"]["bits"], p["y"]["bits"]) <= distance) & (p["x"]["node"] != p["y"]["node"]))
-    cells = checkpointed(full.select("grid", "cell", "first", "members", linked.alias("linked")).where("members > 3 OR size(linked) > 0"))
-    pairs = cells.where("members <= 3").select(F.explode("linked").alias("p")).select(F.col("p.x.node").alias("a"), F.col("p.y.node").alias("b"))
-    shared = checkpointed(placed.join(cells.where("members > 3").select("grid", "cell", "first"), ["grid", "cell"]))
-    near = (apart(F.col("bits"), F.col("first.bits")) <= distance) & (F.col("node") != F.col("first.node"))
-    stars = checkpointed(
-        pairs.unionByName(shared.where(near).select(F.col("node").alias("a"), F.col("first.node").alias("b"))).distinct()
+    near = F.filter(met, lambda p: (_apart(p["x"]["bits"], p["y"]["bits"]) <= distance) & (p["x"]["node"] != p["y"]["node"]))
+    cells = checkpointed(mixed.select("grid", "cell", "first", "members", near.alias("near")).where("members > 3 OR size(near) > 0"))
+    pairs = cells.where("members <= 3").select(F.explode("near").alias("p")).select(F.col("p.x.node").alias("a"), F.col("p.y.node").alias("b"))
+    fuller = placed.join(cells.where("members > 3").select("grid", "cell", "first"), ["grid", "cell"]).where(
+        (_apart(F.col("bits"), F.col("first.bits")) <= distance) & (F.col("node") != F.col("first.node"))
     )
+    return pairs.unionByName(fuller.select(F.col("node").alias("a"), F.col("first.node").alias("b"))).distinct()
+
+
+def links(prints: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) that connect all of ``prints(node, bits)`` within ``distance`` bits, through others or directly.
 
-    known = components(stars)
-    labelled = shared.drop("first").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = labelled.groupBy("grid", "cell", "component").agg(F.count(F.lit(1)).alias("size"))
+    Distinct fingerprints only. Members near the first one of their cell are
+    linked to it, which takes one pass however full the cell is: in a few grids
+    first, then in all. Cells whose members are all known to belong together
+    need no further look, so a large group costs little in the other grids.
+    Only cells that still hold several components are compared pair by pair,
+    members outside the largest with all others.
+    """
+    masks = grids(distance, groups_for(prints.count(), distance))
+    found = checkpointed(_links_to_first(_placed(prints, None, masks[:FIRST_GRIDS]), distance))
+    more = _links_to_first(_placed(prints, checkpointed(components(found)), masks), distance)
+    found = checkpointed(found.unionByName(more))
+
+    placed = _placed(prints, checkpointed(components(found)), masks)
+    sizes = placed.groupBy("grid", "cell", "component").agg(F.count(F.lit(1)).alias("size"))
     mixed = sizes.groupBy("grid", "cell").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts")
-    )
-    open_cells = checkpointed(labelled.join(mixed.where("parts > 1").drop("parts"), ["grid", "cell"]))
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts"), F.sum("size").alias("members")
+    ).where("parts > 1 AND members > 3")  # all members of the others have met
+    open_cells = checkpointed(placed.join(mixed.select("grid", "cell", "main"), ["grid", "cell"]))
     rest, all_ = open_cells.where("component != main").alias("x"), open_cells.alias("y")
-    close = lambda form: F.bit_count(form(F.col("x.bits")).bitwiseXOR(form(F.col("y.bits")))) <= distance
+    close = lambda form: _apart(form(F.col("x.bits")), form(F.col("y.bits"))) <= distance
     exact = rest.join(
         all_,
         (F.col("x.grid") == F.col("y.grid")) & (F.col("x.cell") == F.col("y.cell"))
         & (F.col("x.component") != F.col("y.component")) & close(embedding) & close(lambda b: b),
     ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    return stars.unionByName(exact)
+    return found.unionByName(exact)
 
 
 def near_duplicates(
