@@ -26,7 +26,7 @@ MARKER = "▁"
 #: Characters of text that a worker encodes at once, new parts that it hands to the libraries at once, and parts whose ids it remembers, twice.
 STEP = 250_000
 LEARNED_PARTS = 5_000
-CACHED_PARTS = 60_000
+CACHED_PARTS = 100_000
 
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
