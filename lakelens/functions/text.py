@@ -18,6 +18,8 @@ depend on floating-point ties.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,6 +150,11 @@ def ratio_half_up(num: Column, den: Column, scale: int = 100) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(units / F.lit(float(scale)))
 
 
+def ascii_lower(col: Column) -> Column:
+    """The text with A-Z in lower case and every other character as it stands."""
+    return F.translate(col, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def utc_timestamp(text: str) -> Column:
     """A timestamp literal read as UTC (``'2026-01-01'`` or ``'2026-01-01 12:00:00'``)."""
     stamp = text if " " in text or "T" in text else text + " 00:00:00"

@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakelens.functions.text import ascii_lower
 
 
 def listing_order() -> list[Column]:
@@ -41,10 +42,6 @@ def join_tags(tags: Column) -> Column:
     return F.array_join(tags, ",")
 
 
-def _ascii_lower(c: Column) -> Column:
-    return F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _ascii_fold(text: str) -> str:
     return text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
 
@@ -55,7 +52,7 @@ def text_test(column: Column, text: str) -> Column:
     A null column gives null (the test fails).
     """
     pattern = ("%" + _ascii_fold(text) + "%").replace("\\", "\\\\")
-    return _ascii_lower(column).like(pattern)
+    return ascii_lower(column).like(pattern)
 
 
 def matches_text(text: str | None, columns: list[str]) -> Column:

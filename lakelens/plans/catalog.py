@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.operators import catalog as C
+from lakelens.operators import search as batch_search
 from lakelens.workspace import read_table
 
 
@@ -73,6 +74,14 @@ def catalog_text_search(spark: SparkSession, folder: str, client_id: str | None
     return C.search(agents, grants, client_id, text=text).select("id", "name")
 
 
+def catalog_search_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """For every name, provider and tag in use as a search text: all public entries that contain it."""
+    agents = read_table(spark, folder, "agents")
+    texts = F.concat(F.array("name", "provider_organization"), C.split_tags(F.col("tags")))
+    searches = agents.select(F.explode(texts).alias("search_text")).where("search_text != ''")
+    return batch_search.search_all(searches, C.public_entries(agents), ["name", "description", "tags", "provider_organization"])
+
+
 def catalog_tag_filter(spark: SparkSession, folder: str, tags: list[str] = ["etl", "quality"]) -> DataFrame:
     """Entries whose tag text contains every requested tag."""
     agents = read_table(spark, folder, "agents")

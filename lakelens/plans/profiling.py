@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.functions.text import ratio_half_up
-from lakelens.operators import discovery, keys, loads
+from lakelens.operators import discovery, document_schema, keys, loads, personal_index
 from lakelens.operators import profile as P
 from lakelens.operators import sensitive as S
 from lakelens.plans import PROFILED_TABLES, REGISTRY_TABLES, SCANNED_TABLES, SESSION_TABLES
@@ -226,6 +226,29 @@ def redact_message_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+#: Columns that name a record of each table searched for personal data.
+RECORD_KEYS = {
+    "candidates": ["candidate_id"], "job_postings": ["job_id"], "raw_employers": ["employer_id"],
+    "registry_users": ["user_id"], "messages": ["message_id"], "upload_lines": ["file_name", "line_no"],
+}
+
+
+def personal_data_index(
+    spark: SparkSession, folder: str, record_keys: dict[str, list[str]] = RECORD_KEYS, out_dir: str | None = None
+) -> DataFrame:
+    """Write an index from every piece of personal data to the records that hold it, and return it."""
+    parts = [
+        personal_index.personal_values(read_table(spark, folder, table), table, F.concat_ws(":", *[F.col(k).cast("string") for k in keys]))
+        for table, keys in record_keys.items()
+    ]
+    return personal_index.write_index(_union(parts), out_dir or run_dir(spark, "personal_data_index"))
+
+
+def discover_document_schema(spark: SparkSession, folder: str, table: str = "source_documents") -> DataFrame:
+    """Every path in the documents of each collection, with its types, how common they are and where they conflict."""
+    return document_schema.document_schema(read_table(spark, folder, table))
+
+
 JOINED_TABLES = [
     "agents", "api_clients", "registry_users", "entitlements", "sessions", "messages", "captures", "candidates", "job_postings", "raw_employers",
 ]
