@@ -107,11 +107,12 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     are compared pair by pair, members outside the largest with all others.
     """
     masks = grids(distance, groups_for(prints.count(), distance))
-    cells = F.transform(
+    places = F.transform(
         F.array(*[F.lit(m) for m in masks]),
         lambda mask, i: F.struct(i.cast("int").alias("grid"), embedding(F.col("bits")).bitwiseAND(mask).alias("cell")),
     )
-    placed = prints.select("node", "bits", F.explode(cells).alias("key")).select("node", "bits", "key.*")
+    spread = lambda nodes: nodes.select("*", F.explode(places).alias("key")).select(*nodes.columns, "key.*")
+    placed = spread(prints.select("node", "bits"))
     apart = lambda x, y: F.bit_count(x.bitwiseXOR(y))
     member = F.struct("node", "bits")
     # most full cells hold two or three members that met by chance: those are settled here, the
@@ -131,13 +132,18 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
         pairs.unionByName(shared.where(near).select(F.col("node").alias("a"), F.col("first.node").alias("b"))).distinct()
     )
 
-    known = components(stars)
-    labelled = shared.drop("first").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = labelled.groupBy("grid", "cell", "component").agg(F.count(F.lit(1)).alias("size"))
-    mixed = sizes.groupBy("grid", "cell").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts")
+    # each fingerprint gets its label once, before it is spread over the grids again
+    members = checkpointed(
+        shared.select("node", "bits").distinct().join(components(stars), "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
-    open_cells = checkpointed(labelled.join(mixed.where("parts > 1").drop("parts"), ["grid", "cell"]))
+    labelled = spread(members)
+    mixed = labelled.groupBy("grid", "cell").agg(
+        F.count(F.lit(1)).alias("members"), F.min("component").alias("least"), F.max("component").alias("most")
+    ).where("members > 3 AND least != most")
+    unsettled = checkpointed(labelled.join(mixed.select("grid", "cell"), ["grid", "cell"]))
+    sizes = unsettled.groupBy("grid", "cell", "component").agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy("grid", "cell").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
+    open_cells = checkpointed(unsettled.join(main, ["grid", "cell"]))
     rest, all_ = open_cells.where("component != main").alias("x"), open_cells.alias("y")
     close = lambda form: F.bit_count(form(F.col("x.bits")).bitwiseXOR(form(F.col("y.bits")))) <= distance
     exact = rest.join(
