@@ -19,7 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +34,15 @@ LENGTH = 2048
 BATCH = 256
 #: Characters of text that a worker encodes at once, and characters of those parts whose ids it remembers, twice.
 STEP = 500_000
-CACHED = 3_000_000
+CACHED = 8_000_000
 
 
 class Encoder:
     """Encodes texts as a tokenizer does, each distinct part of them once.
 
     A byte-level tokenizer never joins a character with white space after it.
-    Texts are cut there, unless they hold unusual white space or the
-    tokenizer's definition has more to it; such texts are encoded whole.
+    Texts are cut at the spaces there, unless the tokenizer's definition has
+    more to it; then they are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -55,29 +55,41 @@ class Encoder:
         plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
         added = all(not (t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"])) for t in spec["added_tokens"])
         self.cuts = plain and added and not spec.get("normalizer")
-        self.parts = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+").findall
-        self.unusual = re.compile(r"[^\S \t\r\n]").search
+        self.after_space = re.compile(r" (?<=\s )").search
+        self.spaces = re.compile(r"(?<=\S) ").split
         self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.size = 0
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, self.dtype).tobytes()
+        for at in range(0, len(texts), 1000):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + 1000], add_special_tokens=False)]
+            data, end = np.array(list(chain.from_iterable(found)), self.dtype).tobytes(), 0
+            for ids in found:
+                start, end = end, end + len(ids) * self.dtype.itemsize
+                yield data[start:end]
+
+    def _cut(self, text: str) -> list[str]:
+        """The text split at the spaces that begin a token; at least one part."""
+        if not self.cuts:
+            return [text]
+        return self.spaces(text) if text.startswith(" ") or self.after_space(text) else text.split(" ")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: none), as unsigned little-endian numbers of type ``dtype``."""
-        cut = [self.parts(t) if self.cuts and not self.unusual(t) else [t] for t in (t or "" for t in texts)]
-        new = {part for parts in cut for part in parts}.difference(self.known)
+        cut = [self._cut(text or "") for text in texts]
+        first = self._ids([parts.pop(0) for parts in cut])
+        # the other parts are remembered without the space that begins them
+        new = set().union(*cut).difference(self.known)
         # nor does it join a letter with a comma or full stop after it
-        marked = [p for p in new if self.cuts and p[-1] in self.marks and p[-2:-1].isalpha() and p not in self.older]
+        marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha() and p not in self.older]
         words = new.difference(marked).union(p[:-1] for p in marked).difference(self.known)
         self.known.update((part, self.older[part]) for part in words if part in self.older)
         unseen = [part for part in words if part not in self.known]
-        self.known.update(zip(unseen, self._ids(unseen), strict=True))
+        self.known.update(zip(unseen, self._ids([" " + part for part in unseen]), strict=True))
         self.known.update((p, self.known[p[:-1]] + self.marks[p[-1]]) for p in marked)
-        ids = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        ids = [start + b"".join(map(self.known.__getitem__, parts)) for start, parts in zip(first, cut, strict=True)]
         self.size += sum(map(len, new))
         if self.size > CACHED:  # parts that are used again before the next time are kept
             self.known, self.older, self.size = {}, self.known, 0

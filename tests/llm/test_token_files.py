@@ -73,3 +73,9 @@ def test_texts_cut_into_parts_encode_like_whole_ones(definition):
     finally:
         token_files.CACHED = kept
     assert found == [e.ids for e in tool.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_words_are_remembered_whatever_white_space_a_text_holds(definition):
+    tool = token_files.Encoder(definition)
+    tool.encode(["first\u00a0line of stone, and river"])
+    assert {"of", "stone", "river"} <= tool.known.keys()
