@@ -34,7 +34,7 @@ LENGTH = 2048
 BATCH = 256
 #: Characters of text that a worker encodes at once, and characters of those parts whose ids it remembers, twice.
 STEP = 500_000
-CACHED = 8_000_000
+CACHED = 6_000_000
 
 
 class Encoder:
